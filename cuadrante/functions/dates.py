@@ -14,19 +14,19 @@ SERIAL_EPOCH = "1899-12-30"
 def iso_prefix(c: str | Column) -> Column:
     """A date from text starting ``YYYY-MM-DD`` (a time may follow); invalid dates are NULL."""
     head = F.regexp_extract(strip(col_(c)), r"^(\d{4}-\d{2}-\d{2})", 1)
-    return F.when(head != "", F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head != "", F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def day_month_year(c: str | Column) -> Column:
     """``d/m/yyyy`` with one- or two-digit day and month; invalid dates are NULL."""
     x = strip(col_(c))
-    return F.when(x.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(x, F.lit("d/M/yyyy")))
+    return F.when(x.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(x, "d/M/yyyy"))
 
 
 def month_day_year(c: str | Column) -> Column:
     """``m/d/yyyy``; invalid dates are NULL."""
     x = strip(col_(c))
-    return F.when(x.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(x, F.lit("M/d/yyyy")))
+    return F.when(x.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(x, "M/d/yyyy"))
 
 
 def day_first_unless_impossible(c: str | Column) -> Column:

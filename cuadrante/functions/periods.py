@@ -124,6 +124,7 @@ def month_dash_yy(c: str | Column, pivot: int = 30) -> tuple[Column, Column]:
 
 def first_day(year_col: Column, month_col: Column) -> Column:
     """The first day of the month, NULL when either part is missing or invalid."""
-    return F.try_to_date(
-        F.format_string("%04d-%02d-01", year_col, month_col), F.lit("yyyy-MM-dd")
+    return F.when(
+        year_col.isNotNull() & month_col.isNotNull(),
+        F.try_to_date(F.format_string("%04d-%02d-01", year_col, month_col), "yyyy-MM-dd"),
     )
