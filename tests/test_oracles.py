@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cuadrante.plans import indicators, inventory, sales
+from cuadrante.plans import accounts, blank_rows, companies, indicators, inventory, sales
 
 from .oracle import assert_same
 
@@ -17,6 +17,15 @@ CASES = {
     "load_code_dimension": (sales.load_code_dimension, sales.LOAD_CODE_DIMENSION_SQL),
 }
 
+CASES.update(
+    {
+        "drop_blank_rows": (blank_rows.drop_blank_rows, blank_rows.DROP_BLANK_ROWS_SQL),
+        "company_ranking": (companies.company_ranking, companies.COMPANY_RANKING_SQL),
+        "company_top_profit": (companies.company_top_profit, companies.COMPANY_TOP_PROFIT_SQL),
+        "fingerprint_rows": (companies.fingerprint_rows, companies.FINGERPRINT_ROWS_SQL),
+    }
+)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -24,3 +33,20 @@ def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, root), sql, root)
+
+
+SERIES = {
+    "gdp_by_industry": (accounts.gdp_by_industry, accounts.GDP_BY_INDUSTRY_SQL),
+    "gdp_supply_use": (accounts.gdp_supply_use, accounts.GDP_SUPPLY_USE_SQL),
+    "activity_index": (accounts.activity_index, accounts.ACTIVITY_INDEX_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SERIES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_series_match_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    job, sql = SERIES[name]
+    df = job(spark, root)
+    assert df.select("tipo_indice", "nombre_hoja").distinct().count() == df.select("nombre_hoja").distinct().count()
+    assert_same(df.drop("tipo_indice"), sql, root)
