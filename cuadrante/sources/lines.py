@@ -137,9 +137,11 @@ def decode_lines(lines: DataFrame, dialects: DataFrame, keep: Sequence[str] = ()
 
 
 def _field_pattern(sep: str) -> str:
+    # Applied to the line with one delimiter in front, so every match starts with a delimiter and
+    # none is empty (an empty match would make the matcher step over the next delimiter).
     d = re.escape(sep)
     quoted = '"(?:[^"]++|"")*+"(?=' + d + '|$)'
-    return "(?:^|" + d + ")(" + quoted + "|[^" + d + "]*)"
+    return d + "(" + quoted + "|[^" + d + "]*)"
 
 
 def split_fields(text: Column, delimiter: Column, delimiters: Sequence[str] = DELIMITERS) -> Column:
@@ -148,7 +150,7 @@ def split_fields(text: Column, delimiter: Column, delimiters: Sequence[str] = DE
     Surrounding quotes are removed and doubled quotes inside them undone; empty fields are ``''``.
     """
     def extract(sep: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(_field_pattern(sep)), 1)
+        return F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_field_pattern(sep)), 1)
 
     out = extract(delimiters[-1])
     for sep in reversed(delimiters[:-1]):
