@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cuadrante.plans import accounts, blank_rows, companies, indicators, inventory, sales
+from cuadrante.plans import accounts, blank_rows, companies, indicators, inventory, prices, sales
 
 from .oracle import assert_same
 
@@ -23,6 +23,8 @@ CASES.update(
         "company_ranking": (companies.company_ranking, companies.COMPANY_RANKING_SQL),
         "company_top_profit": (companies.company_top_profit, companies.COMPANY_TOP_PROFIT_SQL),
         "fingerprint_rows": (companies.fingerprint_rows, companies.FINGERPRINT_ROWS_SQL),
+        "cpi_history": (prices.cpi_history, prices.CPI_HISTORY_SQL),
+        "cpi_regional": (prices.cpi_regional, prices.CPI_REGIONAL_SQL),
     }
 )
 
