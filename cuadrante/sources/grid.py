@@ -23,7 +23,7 @@ def sheets(spark: SparkSession, root: str, files_condition: Column, sheet_condit
     grid = landed.read_table(spark, root, "sheet_rows")
     if sheet_condition is not None:
         grid = grid.filter(sheet_condition)
-    return grid.join(F.broadcast(files.select("file_id", "path", "name", "edition", "load_order")), "file_id")
+    return grid.join(files.select("file_id", "path", "name", "edition", "load_order"), "file_id")
 
 
 def cell(i: int | Column, cells: str = "cells") -> Column:
