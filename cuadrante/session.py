@@ -8,6 +8,7 @@ because a machine-local folder is not visible to the executors.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -92,3 +93,14 @@ def spread(df):
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to the executors by value with each task that uses them.
+
+    Modules whose functions run inside ``mapInArrow`` or ``applyInPandas`` call this, so the tasks
+    work on executors where the package is not installed (it is then serialized with the task).
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
