@@ -46,24 +46,39 @@ def _valid_utf8_allowing_cut(b: Column) -> Column:
     return _valid_utf8(b) | cut1 | cut2 | cut3
 
 
-def head_encoding(lines: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
-    """``file_id, encoding``: UTF-8 when the first ``head_bytes`` bytes decode, else Latin-1.
-
-    The bytes of a file are its lines in ``line_no`` order, each followed by a line feed.
-    """
-    sized = lines.select(
+def _sized(lines: DataFrame, head_bytes: int) -> DataFrame:
+    return lines.select(
         "file_id", "line_no", "raw",
         (F.length("raw") + 1).alias("nbytes"),
         F.floor(F.col("line_no") / head_bytes).alias("bucket"),
     )
-    per_bucket = sized.groupBy("file_id", "bucket").agg(F.sum("nbytes").alias("bytes"))
+
+
+def line_buckets(lines: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """``file_id, bucket, bytes, first``: bytes per bucket of line numbers and the bucket's first line.
+
+    One aggregate over the lines, combined map-side; it gives both the byte offsets that locate a
+    file's head and, from its lowest bucket, the file's first line.
+    """
+    return _sized(lines, head_bytes).groupBy("file_id", "bucket").agg(
+        F.sum("nbytes").alias("bytes"),
+        F.min_by(F.struct("line_no", "raw"), "line_no").alias("first"),
+    )
+
+
+def head_encoding(lines: DataFrame, head_bytes: int = HEAD_BYTES, buckets: DataFrame | None = None) -> DataFrame:
+    """``file_id, encoding``: UTF-8 when the first ``head_bytes`` bytes decode, else Latin-1.
+
+    The bytes of a file are its lines in ``line_no`` order, each followed by a line feed.
+    """
+    per_bucket = buckets if buckets is not None else line_buckets(lines, head_bytes)
     before = Window.partitionBy("file_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         per_bucket.withColumn("before", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
         .filter(F.col("before") < head_bytes)
         .select("file_id", "bucket")
     )
-    head = sized.join(needed, ["file_id", "bucket"], "left_semi")
+    head = _sized(lines, head_bytes).join(needed, ["file_id", "bucket"], "left_semi")
     preceding = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     head = head.withColumn("start", F.coalesce(F.sum("nbytes").over(preceding), F.lit(0))).filter(
         F.col("start") < head_bytes
@@ -97,10 +112,11 @@ def sniff_dialects(lines: DataFrame, delimiters: Sequence[str] = DELIMITERS) ->
     The delimiter is the candidate occurring most often in the first line (without the mark); ties,
     including none found, go to the earlier candidate.
     """
-    first = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line"), F.min_by("raw", "line_no").alias("head")
+    buckets = line_buckets(lines)
+    first = buckets.groupBy("file_id").agg(F.min_by("first", "bucket").alias("f")).select(
+        "file_id", F.col("f.line_no").alias("first_line"), F.col("f.raw").alias("head")
     )
-    enc = head_encoding(lines)
+    enc = head_encoding(lines, buckets=buckets)
     d = first.join(enc, "file_id")
     has_bom = F.hex(F.substring(F.col("head"), 1, 3)) == "EFBBBF"
     body = F.when(has_bom, F.expr("substring(head, 4)")).otherwise(F.col("head"))
