@@ -25,6 +25,8 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from cuadrante.session import ship_with_tasks
 
 BATCH_ROWS = 8192
+# Inner archives up to this size are read into memory; larger ones are read through a seekable stream.
+INNER_IN_MEMORY = 256 * 1024 * 1024
 INNER_YEAR = re.compile(r"(?:^|/)(\d{4})\.zip$", re.IGNORECASE)
 
 MEMBERS_SCHEMA = StructType(
@@ -61,7 +63,8 @@ def _members(z: zipfile.ZipFile, pattern, min_year):
         if inner:
             if min_year is not None and int(inner.group(1)) < min_year:
                 continue
-            nested = zipfile.ZipFile(io.BytesIO(z.read(info)))
+            source = io.BytesIO(z.read(info)) if info.file_size <= INNER_IN_MEMORY else z.open(info)
+            nested = zipfile.ZipFile(source)
             for sub in nested.infolist():
                 name = f"{inner.group(1)}/{sub.filename.rsplit('/', 1)[-1]}"
                 if sub.is_dir() or (pattern and not pattern.search(name)):

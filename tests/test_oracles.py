@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cuadrante.plans import accounts, blank_rows, companies, indicators, inventory, prices, sales
+from cuadrante.plans import accounts, blank_rows, companies, external, indicators, inventory, monetary, prices, sales
 
 from .oracle import assert_same
 
@@ -25,6 +25,8 @@ CASES.update(
         "fingerprint_rows": (companies.fingerprint_rows, companies.FINGERPRINT_ROWS_SQL),
         "cpi_history": (prices.cpi_history, prices.CPI_HISTORY_SQL),
         "cpi_regional": (prices.cpi_regional, prices.CPI_REGIONAL_SQL),
+        "reserves": (external.reserves, external.RESERVES_SQL),
+        "monetary_balances": (monetary.monetary_balances, monetary.MONETARY_BALANCES_SQL),
     }
 )
 
