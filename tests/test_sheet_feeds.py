@@ -190,3 +190,35 @@ def test_bank_loans_metric_bands_and_delinquency(spark):
                               {"CONSUMO": report, "BASE CONSUMO": tabular}).write(spark)
     got = _rows(loans.bank_loans(spark, both), "fecha", "por_vencer", "morosidad", "tipo_hoja")
     assert got == [(D(2022, 1, 31), 101.0, 0.02, "tabular")]
+
+
+def test_labour_profile_fills_categories_and_reads_both_period_kinds(spark, tmp_path):
+    from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+    from cuadrante.plans import labour
+
+    # Made up for the test: a quarterly and a monthly characterisation file, Latin-1, semicolons.
+    files = {
+        1: ("landing/empleo/2021/I/3.3 Subempleo.csv",
+            ["Título", ";;IV - 2020;I - 2021;I - 2021", "Sexo;Hombre;41,5%;42,0%;99", ";Mujer;50,1%;-;99", ";;;;"]),
+        2: ("landing/empleo/202112/3.5 Desempleo.csv", ["Título", ";;nov-21;dic-21", "Área;Urbana;4,1;3,9"]),
+        3: ("landing/empleo/2021/I/4. Sectorización del Empleo.csv", ["t", ";;IV - 2020", "Nacional;Formal;1"]),
+    }
+    landing = Landing()
+    for file_id, (path, _) in files.items():
+        landing.workbook(file_id, path, "2021-04-01", {})
+    root = landing.write(spark)
+    lines = [(fid, n, text.encode("latin-1")) for fid, (_, rows) in files.items() for n, text in enumerate(rows)]
+    schema = StructType([StructField("file_id", LongType()), StructField("line_no", LongType()),
+                         StructField("raw", BinaryType())])
+    spark.createDataFrame(lines, schema).write.parquet(f"{root}/file_lines.parquet")
+    got = _rows(labour.labour_profile(spark, root), "tipo_empleo", "categoria", "subcategoria", "anio",
+                "trimestre_num", "tipo_periodo", "fecha_mensual", "porcentaje")
+    assert got == sorted([
+        ("desempleo", "Área", "Urbana", 2021, 11, "mensual", D(2021, 11, 1), 4.1),
+        ("desempleo", "Área", "Urbana", 2021, 12, "mensual", D(2021, 12, 1), 3.9),
+        ("subempleo", "Sexo", "Hombre", 2020, 4, "trimestral", None, 41.5),
+        ("subempleo", "Sexo", "Hombre", 2021, 1, "trimestral", None, 42.0),
+        ("subempleo", "Sexo", "Mujer", 2020, 4, "trimestral", None, 50.1),
+        ("subempleo", "Sexo", "Mujer", 2021, 1, "trimestral", None, None),
+    ])
