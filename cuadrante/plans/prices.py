@@ -1,4 +1,4 @@
-"""Consumer-price publications: the year-by-month change history and the regional series workbooks.
+"""Consumer-price publications: change history, regional series, headline indicators and contributions.
 
 Both feeds load every edition in edition date, then file id order. A row equal (NULL-safe) in its
 identifying fields to a row an earlier file already gave is not added, while repeats inside one
@@ -10,7 +10,7 @@ body is unpivoted with native array functions, so no sheet is ever collected to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -232,3 +232,136 @@ select fecha, anio, mes, periodo, region, nivel, cod_ccif, descripcion, variacio
 qualify (edition, file_id) = min((edition, file_id))
   over (partition by fecha, region, cod_ccif, es_empalmada, variacion)
 """
+
+
+# Headline indicator columns: header text (``*`` marks removed, lower case) and the field it fills.
+INDICATOR_COLUMNS = [
+    ("general", "general"),
+    ("alimentos", "alimentos"),
+    ("no alimentos", "no_alimentos"),
+    ("productos transables", "prod_transables"),
+    ("productos no transables", "prod_no_transables"),
+    ("productos con iva", "prod_con_iva"),
+    ("productos sin iva", "prod_sin_iva"),
+    ("bienes", "bienes"),
+    ("servicios", "servicios"),
+]
+INDICATOR_FIELDS = [f for _, f in INDICATOR_COLUMNS]
+INDICATORS_SCHEMA = StructType(
+    [
+        StructField("tabla", StringType()),
+        StructField("fecha", DateType()),
+        StructField("anio", IntegerType()),
+        StructField("mes", IntegerType()),
+        *[StructField(f, DoubleType()) for f in INDICATOR_FIELDS],
+    ]
+)
+CONTRIBUTIONS_SCHEMA = StructType(
+    [
+        StructField("tabla", StringType()),
+        StructField("fecha", DateType()),
+        StructField("anio", IntegerType()),
+        StructField("mes", IntegerType()),
+        StructField("periodo", StringType()),
+        StructField("nivel", StringType()),
+        StructField("cod_ccif", StringType()),
+        StructField("descripcion", StringType()),
+        StructField("ponderacion", DoubleType()),
+        StructField("incidencia", DoubleType()),
+    ]
+)
+
+
+def _monthly_or_annual(sheet: Column, monthly_mark: str, annual_mark: str) -> Column:
+    s = F.upper(sheet)
+    return F.when(s.contains(monthly_mark), F.lit("mensual")).when(s.contains(annual_mark), F.lit("anual"))
+
+
+def indicator_rows(g: DataFrame) -> DataFrame:
+    """Dated rows under the ``Mes`` header, read until the first empty row; one row per month."""
+    g = g.withColumn("tabla", _monthly_or_annual(F.col("sheet"), "VARIA.MENSUAL", "VARIA.ANUAL")).filter(
+        F.col("tabla").isNotNull()
+    )
+    header = g.filter(F.lower(strip(grid.text(0))) == "mes").groupBy(*grid.SHEET).agg(
+        F.min_by("cells", "row_idx").alias("header"), F.min("row_idx").alias("header_row")
+    )
+    keys = F.transform(F.col("header"), lambda c: strip(F.regexp_replace(F.lower(c["text"]), r"\*+", "")))
+    bound = header.select(
+        *grid.SHEET, "header_row",
+        *[F.array_max(F.transform(keys, _at_label(label))).alias(f"__{f}") for label, f in INDICATOR_COLUMNS],
+    )
+    body = g.join(bound, grid.SHEET).filter(F.col("row_idx") > F.col("header_row"))
+    # The body ends at the first empty row: a row missing from the grid or with an empty first cell.
+    order = Window.partitionBy(*grid.SHEET).orderBy("row_idx")
+    previous = F.coalesce(F.lag("row_idx").over(order), F.col("header_row"))
+    marked = body.withColumn(
+        "__end", F.when(grid.label(0).isNull(), F.col("row_idx")).when(
+            F.col("row_idx") > previous + 1, previous + 1
+        )
+    )
+    end = marked.groupBy(*grid.SHEET).agg(F.min("__end").alias("end_row"))
+    kept = marked.join(end, grid.SHEET).filter(
+        (F.col("end_row").isNull() | (F.col("row_idx") < F.col("end_row"))) & (grid.kind(0) == "date")
+    )
+    day = F.to_date(F.substring(grid.text(0), 1, 10))
+    rows = kept.select(
+        "load_order", "tabla",
+        F.trunc(day, "month").alias("fecha"),
+        F.year(day).alias("anio"),
+        F.month(day).alias("mes"),
+        *[
+            F.when(F.col(f"__{f}").isNotNull(), grid.numeric_value(F.get(F.col("cells"), F.col(f"__{f}")))).alias(f)
+            for f in INDICATOR_FIELDS
+        ],
+    )
+    first = keep_first_source(rows, ["tabla", "anio", "mes", *INDICATOR_FIELDS])
+    return first.select(*INDICATORS_SCHEMA.fieldNames())
+
+
+def _at_label(label: str):
+    return lambda k, i: F.when((i > 0) & (k == label), i)
+
+
+def cpi_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The nine headline price-change indicators, monthly and annual tables, loaded into a fresh table."""
+    files = F.col("path").contains(PRICES_PATH) & F.lower(F.coalesce(F.col("member"), F.col("path"))).rlike(
+        r"ipc_indicadores_descriptivos[^/]*$"
+    )
+    g = grid.sheets(spark, root, files)
+    target = fresh_folder(spark, "inflacion_ecuador_indicadores_variacion")
+    return append_new_rows(spark, indicator_rows(g), target, INDICATORS_SCHEMA, partition_by=["tabla"])
+
+
+def contribution_rows(g: DataFrame) -> DataFrame:
+    """One row per division row and period column (from column 4), NULL contributions kept."""
+    g = g.withColumn("tabla", _monthly_or_annual(F.col("sheet"), "INCID. MENSUAL", "INCID. ANUAL")).filter(
+        F.col("tabla").isNotNull()
+    )
+    header = grid.header_labels(g, HEADER_ROW, start_col=4)
+    year, month = month_dash_yy(F.col("header"), longer_names=True)
+    periods = header.select(
+        *grid.SHEET, "pos", F.col("header").alias("periodo"), year.alias("anio"), month.alias("mes")
+    ).filter(F.col("anio").isNotNull())
+    body = g.filter(F.col("row_idx") > HEADER_ROW).select(
+        *grid.SHEET, "load_order", "tabla", "cells",
+        grid.label(0).alias("nivel"), grid.numeric_value(grid.cell(1)).alias("ponderacion"),
+        grid.label(2).alias("cod_ccif"), grid.label(3).alias("descripcion"),
+    ).filter(F.col("nivel").isNotNull() & F.col("cod_ccif").isNotNull() & F.col("descripcion").isNotNull())
+    rows = body.join(periods, grid.SHEET).select(
+        "load_order", "tabla",
+        first_day(F.col("anio"), F.col("mes")).alias("fecha"),
+        "anio", "mes", "periodo", "nivel", "cod_ccif", "descripcion", "ponderacion",
+        grid.numeric_value(F.get(F.col("cells"), F.col("pos"))).alias("incidencia"),
+    )
+    first = keep_first_source(rows, ["tabla", "anio", "mes", "cod_ccif", "incidencia"])
+    return first.select(*CONTRIBUTIONS_SCHEMA.fieldNames())
+
+
+def cpi_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Price-change contributions by division code and month, monthly and annual, into a fresh table."""
+    files = F.col("path").contains(PRICES_PATH) & F.lower(F.coalesce(F.col("member"), F.col("path"))).rlike(
+        r"ipc_incid_nac_div[^/]*$"
+    )
+    g = grid.sheets(spark, root, files)
+    target = fresh_folder(spark, "inflacion_ecuador_series_incidencias")
+    return append_new_rows(spark, contribution_rows(g), target, CONTRIBUTIONS_SCHEMA, partition_by=["tabla"])
