@@ -264,3 +264,24 @@ def test_cpi_contributions_periods_across_and_first_file(spark):
         ("mensual", D(2024, 1, 1), "ene-24", "01", 0.22, 0.05),
         ("mensual", D(2024, 2, 1), "febrero-24", "01", 0.22, None),
     ]
+
+
+def test_money_supply_binds_by_keywords_and_keeps_last_row_of_month(spark):
+    sheet = {
+        0: ["OFERTA MONETARIA M1 Y LIQUIDEZ TOTAL M2"],
+        5: [None, None, "Especies monetarias", "Oferta monetaria", "Multiplicador", "Liquidez total", "Multiplicador"],
+        6: [None, None, "en circulación", "M1", "M1", "M2", "M2"],
+        12: [2023, "Noviembre", 10, 100, 1.5, 300, 2.5],
+        13: [None, "Diciembre", 11, 101, 1.6, 301, None],
+        14: [None, "Diciembre", 12, 102, None, 302, 2.7],
+        15: [2024, "Enero", 13, 103, 1.8, 303, 2.8],
+        16: ["Fuente: banco central"],
+    }
+    root = Landing().workbook(1, "landing/monetario/BMS_09022024.xlsx", "2024-02-09", {"IMS1_1": sheet}).write(spark)
+    got = _rows(monetary.money_supply(spark, root), "anio", "mes", "especies_monetarias_circulacion",
+                "oferta_monetaria_m1", "multiplicador_m1_bm", "liquidez_total_m2", "multiplicador_m2_bm", "caja_bce")
+    assert got == [
+        (2023, "Diciembre", 12.0, 102.0, None, 302.0, 2.7, None),
+        (2023, "Noviembre", 10.0, 100.0, 1.5, 300.0, 2.5, None),
+        (2024, "Enero", 13.0, 103.0, 1.8, 303.0, 2.8, None),
+    ]
