@@ -190,16 +190,19 @@ def plain_split(text: Column, delimiter: Column, delimiters: Sequence[str] = DEL
     return out
 
 
-def header_positions(header: Column, names: dict[str, str], normalise) -> Column:
+def header_positions(header: Column, names: dict[str, str | Sequence[str]], normalise) -> Column:
     """A struct of 0-based positions (-1 when absent) of target names in a header array.
 
-    ``names`` maps output field to the normalised header label it binds; the rightmost match wins.
+    ``names`` maps output field to the normalised header label it binds, or to several spellings
+    tried in order (the first present wins); among equal labels the rightmost column wins.
     """
     norm = F.transform(header, lambda h: normalise(h))
     rev = F.reverse(norm)
     size = F.size(norm)
     fields = []
-    for field, label in names.items():
-        p = F.array_position(rev, F.lit(label))
-        fields.append(F.when(p > 0, size - p).otherwise(F.lit(-1)).cast("int").alias(field))
+    for field, labels in names.items():
+        spellings = [labels] if isinstance(labels, str) else list(labels)
+        found = [F.array_position(rev, F.lit(label)) for label in spellings]
+        p = F.coalesce(*[F.when(x > 0, x) for x in found]) if len(found) > 1 else F.when(found[0] > 0, found[0])
+        fields.append(F.when(p.isNotNull(), size - p).otherwise(F.lit(-1)).cast("int").alias(field))
     return F.struct(*fields)
