@@ -51,3 +51,26 @@ def test_both_generations_land_in_one_table(spark):
         (2021, datetime.date(2021, 1, 31), "NUEVA", "CONSUMO", 3, 4, 1250.5, None),
         (2022, datetime.date(2022, 1, 31), "RENOVADA", "MICROCREDITO", 2, 2, 500.0, "1101"),
     ]
+
+
+def test_deposit_detail_skips_old_year_folders(spark):
+    # Made up for the test: deposit members of one archive, one in a year folder before 2017.
+    header = "FECHA_CORTE|TIPO DE PERSONA|SEGMENTO|PROVINCIA|NRO CUENTAS|SALDO (USD)|NRO DEPOSITANTES"
+    members = {
+        1: ("2018/captaciones_2018.txt", [header, "31/12/2018|NATURAL|SEGMENTO 1|AZUAY|5|1,000.25|4",
+                                          "31/12/2018|NATURAL|SEGMENTO 1|AZUAY|5|1,000.25|4"]),
+        2: ("2016/captaciones_2016.txt", [header, "31/12/2016|NATURAL|SEGMENTO 1|AZUAY|1|1|1"]),
+        3: ("notas.pdf", ["not a table"]),
+    }
+    files = [
+        (fid, "landing/mutualistas/captaciones_bruto_anterior.zip", member, "u", datetime.date(2019, 1, 1), 10,
+         datetime.datetime(2019, 1, 1), None)
+        for fid, (member, _) in members.items()
+    ]
+    lines = [(fid, n, t.encode("utf-8")) for fid, (_, rows) in members.items() for n, t in enumerate(rows)]
+    root = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{root}/landed_files.parquet")
+    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{root}/file_lines.parquet")
+    got = [tuple(r) for r in coop.coop_deposits_detail(spark, root).select(
+        "anio", "tipo_persona", "fecha_corte", "segmento", "nro_cuentas", "saldo_usd", "nro_depositantes").collect()]
+    assert got == [(2018, "NATURAL", datetime.date(2018, 12, 31), "SEGMENTO 1", 5, 1000.25, 4)]
