@@ -74,3 +74,45 @@ def test_deposit_detail_skips_old_year_folders(spark):
     got = [tuple(r) for r in coop.coop_deposits_detail(spark, root).select(
         "anio", "tipo_persona", "fecha_corte", "segmento", "nro_cuentas", "saldo_usd", "nro_depositantes").collect()]
     assert got == [(2018, "NATURAL", datetime.date(2018, 12, 31), "SEGMENTO 1", 5, 1000.25, 4)]
+
+
+def test_coop_loan_reports_route_by_file_name(spark):
+    from cuadrante.plans import coop_reports
+
+    from .landing import Landing
+
+    mut = {
+        "Resumen": {0: ["Resumen"], 1: ["Total", 1]},
+        "Base_colocaciones": {
+            0: ["FECHA DE CORTE", "CARTERA POR VENCER", "CARTERA TOTAL", "NUMERO OPERACIONES", "PROVINCIA",
+                "RAZON SOCIAL"],
+            1: ["d:2023-01-31", 100.5, 120, 3, "AZUAY", "MUTUALISTA A"],
+            2: ["d:2023-01-31", 100.5, 120, 3, "AZUAY", "MUTUALISTA A"],
+            3: ["31/2/2023", 1, 1, 1, "AZUAY", "MUTUALISTA A"],
+        },
+    }
+    segment = {
+        "Base Colocaciones": {
+            0: ["FECHADECORTE", "CARTERAPORVENCER", "CARTERATOTAL", "NUMEROOPERACIONES", "PROVINCIA", "RAZONSOCIAL2"],
+            1: [44957, "1,250.75", 1300, 2.0, "LOJA", "COOPERATIVA B"],
+            2: ["28/2/2023", 10, 12, 1, "LOJA", "COOPERATIVA B"],
+        },
+    }
+    root = (
+        Landing()
+        .workbook(1, "landing/mutualistas/colocaciones_2023/Colocaciones_Mut_2023.xlsx", "2023-03-01", mut)
+        .workbook(2, "landing/mutualistas/colocaciones_2023/Colocaciones_S2_2023.xlsx", "2023-03-01", segment)
+        .workbook(3, "landing/mutualistas/colocaciones_2023/Colocaciones_total.xlsx", "2023-03-01", segment)
+        .write(spark)
+    )
+    got = sorted(
+        (r["tabla"], r["sector"], r["fecha_corte"], r["cartera_por_vencer"], r["cartera_total"], r["num_operaciones"],
+         r["provincia"], r["razon_social"])
+        for r in coop_reports.coop_loans(spark, root).collect()
+    )
+    assert got == [
+        ("mutualistas_colocaciones", None, datetime.date(2023, 1, 31), 100.5, 120.0, 3, "AZUAY", "MUTUALISTA A"),
+        ("mutualistas_colocaciones_sectores", 2, datetime.date(2023, 1, 31), 1250.75, 1300.0, 2, "LOJA",
+         "COOPERATIVA B"),
+        ("mutualistas_colocaciones_sectores", 2, datetime.date(2023, 2, 28), 10.0, 12.0, 1, "LOJA", "COOPERATIVA B"),
+    ]
