@@ -1,8 +1,8 @@
-"""Cooperative report workbooks: loan-portfolio bases routed to the whole-system or per-segment table.
+"""Cooperative report workbooks: loan-portfolio and credit-volume bases, whole-system or per segment.
 
 Each workbook of a cooperative report archive holds a base sheet with one header row and one row per
-record. The job picks the sheet by name (``Base_colocaciones``, else a sheet named like it or like
-a base, else the first), binds header labels in either spelling generation (compared as upper-case
+record. The job picks the sheet by name (``Base_colocaciones`` or ``Base_vcredito``, else a sheet
+named like it or like a base, else the first), binds header labels in either spelling generation (compared as upper-case
 letters and digits only), and routes by file name: ``Mut`` workbooks go to the whole-system table,
 ``S1``..``S3`` workbooks to the per-segment table with their segment. Rows equal in every field
 collapse to one, which an aggregate with a map-side combine does without a window over rows.
@@ -10,6 +10,8 @@ collapse to one, which an aggregate with a map-side combine does without a windo
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -58,6 +60,61 @@ LOANS_SCHEMA = StructType(
 )
 
 
+# Fields of the credit-volume base and their header spellings, tried in order.
+VOLUME_LABELS = {
+    "fecha_corte": ["FECHACORTE"],
+    "num_ruc": ["NUMRUC"],
+    "razon_social": ["RAZONSOCIAL"],
+    "segmento": ["SEGMENTO"],
+    "region": ["REGION"],
+    "provincia": ["PROVINCIA"],
+    "canton": ["CANTON"],
+    "tipo_credito_gral": ["TIPODECREDITOGENERAL", "TIPODECRDITOGENERAL"],
+    "estado_operacion": ["ESTADOOPERACION"],
+    "actividad_economica": ["ACTIVIDADECONOMICA"],
+    "destino_financiero": ["DESTINOFINANCIERO"],
+    "tipo_operacion": ["TIPOOPERACION", "TIPOOPERACIN"],
+    "val_operacion": ["VALOPERACION"],
+    "sujetos_credito": ["SUJETOSDECREDITO"],
+    "operaciones": ["OPERACIONES"],
+}
+VOLUME_TEXTS = ["num_ruc", "razon_social", "segmento", "region", "provincia", "canton", "tipo_credito_gral",
+                "estado_operacion", "actividad_economica", "destino_financiero", "tipo_operacion"]
+VOLUME_SCHEMA = StructType(
+    [StructField("tabla", StringType()), StructField("anio", IntegerType()), StructField("sector", IntegerType()),
+     StructField("fecha_corte", DateType())]
+    + [StructField(c, StringType()) for c in VOLUME_TEXTS]
+    + [StructField("val_operacion", DoubleType()), StructField("sujetos_credito", IntegerType()),
+       StructField("operaciones", IntegerType())]
+)
+
+
+@dataclass(frozen=True)
+class ReportLayout:
+    """One cooperative report feed: its archives, base sheet, tables, header spellings and field types."""
+
+    path_part: str
+    excluded: tuple
+    base_sheet: str
+    tables: tuple
+    labels: dict
+    amounts: list
+    counts: list
+    texts: list
+    schema: StructType
+
+
+LOANS_LAYOUT = ReportLayout(
+    "colocaciones", ("bruto", "volumen"), BASE_SHEET, (MUT_TABLE, SEGMENT_TABLE), LOAN_LABELS, AMOUNTS, COUNTS,
+    TEXTS, LOANS_SCHEMA,
+)
+VOLUME_LAYOUT = ReportLayout(
+    "volumen", ("bruto",), "base_vcredito",
+    ("mutualistas_colocaciones_volumen_credito", "mutualistas_colocaciones_volumen_credito_sectores"),
+    VOLUME_LABELS, ["val_operacion"], ["sujetos_credito", "operaciones"], VOLUME_TEXTS, VOLUME_SCHEMA,
+)
+
+
 def segment(name: Column) -> Column:
     """The segment 1..3 a file name carries as ``S1``..``S3`` between separators or at the end."""
     stem = F.regexp_replace(name, r"\.[^.]*$", "")
@@ -66,19 +123,19 @@ def segment(name: Column) -> Column:
     return F.when(inside != "", inside.cast("int")).when(at_end != "", at_end.cast("int"))
 
 
-def report_workbooks(spark: SparkSession, root: str, path_part: str) -> DataFrame:
-    """Grid rows of the cooperative report workbooks under ``path_part``, routed by file name."""
+def report_workbooks(spark: SparkSession, root: str, layout: ReportLayout) -> DataFrame:
+    """Grid rows of the layout's report workbooks, routed by file name to its two tables."""
     name = F.coalesce(F.col("member"), F.col("path"))
-    files = (
-        F.col("path").contains("/mutualistas/")
-        & F.col("path").contains(path_part)
-        & ~F.col("path").contains("bruto")
-        & F.lower(name).rlike(r"\.xls[xm]$")
+    files = F.col("path").contains("/mutualistas/") & F.col("path").contains(layout.path_part) & F.lower(name).rlike(
+        r"\.xls[xm]$"
     )
+    for word in layout.excluded:
+        files = files & ~F.col("path").contains(word)
     g = grid.sheets(spark, root, files)
     mut = F.col("name").rlike("(?i)mut")
+    whole, per_segment = layout.tables
     return g.withColumn(
-        "tabla", F.when(mut, F.lit(MUT_TABLE)).when(segment(F.col("name")).isNotNull(), F.lit(SEGMENT_TABLE))
+        "tabla", F.when(mut, F.lit(whole)).when(segment(F.col("name")).isNotNull(), F.lit(per_segment))
     ).withColumn("sector", F.when(~mut, segment(F.col("name")))).filter(F.col("tabla").isNotNull())
 
 
@@ -124,21 +181,30 @@ def base_rows(g: DataFrame, labels: dict, base: str) -> DataFrame:
     return body.select("tabla", "sector", *[at(f).alias(f) for f in labels])
 
 
-def loan_rows(g: DataFrame) -> DataFrame:
-    rows = base_rows(g, LOAN_LABELS, BASE_SHEET)
+def report_rows(g: DataFrame, layout: ReportLayout) -> DataFrame:
+    """Typed rows of every base sheet with a valid cut-off date, rows equal in every field collapsed."""
+    rows = base_rows(g, layout.labels, layout.base_sheet)
     typed = rows.select(
         "tabla", "sector",
-        *[_cell_number(F.col(c)).alias(c) for c in AMOUNTS],
-        *[numbers.truncate_int(_cell_number(F.col(c))).cast("int").alias(c) for c in COUNTS],
+        *[_cell_number(F.col(c)).alias(c) for c in layout.amounts],
+        *[numbers.truncate_int(_cell_number(F.col(c))).cast("int").alias(c) for c in layout.counts],
         _cell_date(F.col("fecha_corte")).alias("fecha_corte"),
-        *[empty_to_null(F.col(c)["text"]).alias(c) for c in TEXTS],
+        *[empty_to_null(F.col(c)["text"]).alias(c) for c in layout.texts],
     ).filter(F.col("fecha_corte").isNotNull())
     out = typed.withColumn("anio", F.year("fecha_corte"))
-    return out.select(*LOANS_SCHEMA.fieldNames()).dropDuplicates()
+    return out.select(*layout.schema.fieldNames()).dropDuplicates()
+
+
+def _job(layout: ReportLayout, folder: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        g = report_workbooks(spark, root, layout)
+        target = fresh_folder(spark, folder)
+        return append_new_rows(spark, report_rows(g, layout), target, layout.schema, partition_by=["tabla"])
+
+    return job
 
 
-def coop_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Cooperative loan portfolio from the report workbooks, whole-system and per-segment tables."""
-    g = report_workbooks(spark, root, "colocaciones")
-    target = fresh_folder(spark, "mutualistas_colocaciones")
-    return append_new_rows(spark, loan_rows(g), target, LOANS_SCHEMA, partition_by=["tabla"])
+coop_loans = _job(LOANS_LAYOUT, "mutualistas_colocaciones")
+coop_credit_volume = _job(VOLUME_LAYOUT, "mutualistas_colocaciones_volumen_credito")
+coop_loans.__doc__ = "Cooperative loan portfolio from the report workbooks, whole-system and per-segment tables."
+coop_credit_volume.__doc__ = "Cooperative credit volume from the report workbooks, whole-system and per-segment tables."

@@ -116,3 +116,35 @@ def test_coop_loan_reports_route_by_file_name(spark):
          "COOPERATIVA B"),
         ("mutualistas_colocaciones_sectores", 2, datetime.date(2023, 2, 28), 10.0, 12.0, 1, "LOJA", "COOPERATIVA B"),
     ]
+
+
+def test_coop_credit_volume_reports(spark):
+    from cuadrante.plans import coop_reports
+
+    from .landing import Landing
+
+    base = {
+        "Base_vcredito": {
+            0: ["FECHA CORTE", "NUM RUC", "RAZON SOCIAL", "TIPO DE CRÉDITO GENERAL", "VAL OPERACION",
+                "SUJETOS DE CREDITO", "OPERACIONES"],
+            1: ["d:2024-03-31", "0190000001001", "MUTUALISTA A", "CONSUMO", 5000.5, 2, 3],
+            2: ["fecha", None, None, None, None, None, None],
+        }
+    }
+    root = (
+        Landing()
+        .workbook(1, "landing/mutualistas/volumen_2024/Volumen_Mut_2024.xlsm", "2024-04-10", base)
+        .workbook(2, "landing/mutualistas/volumen_2024/Volumen S3.xlsm", "2024-04-10", base)
+        .write(spark)
+    )
+    got = sorted(
+        (r["tabla"], r["sector"], r["fecha_corte"], r["num_ruc"], r["tipo_credito_gral"], r["val_operacion"],
+         r["sujetos_credito"], r["operaciones"])
+        for r in coop_reports.coop_credit_volume(spark, root).collect()
+    )
+    assert got == [
+        ("mutualistas_colocaciones_volumen_credito", None, datetime.date(2024, 3, 31), "0190000001001", "CONSUMO",
+         5000.5, 2, 3),
+        ("mutualistas_colocaciones_volumen_credito_sectores", 3, datetime.date(2024, 3, 31), "0190000001001",
+         "CONSUMO", 5000.5, 2, 3),
+    ]
