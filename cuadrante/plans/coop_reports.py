@@ -1,7 +1,7 @@
-"""Cooperative report workbooks: loan-portfolio and credit-volume bases, whole-system or per segment.
+"""Cooperative report workbooks: loan-portfolio, credit-volume and deposit bases, whole-system or per segment.
 
 Each workbook of a cooperative report archive holds a base sheet with one header row and one row per
-record. The job picks the sheet by name (``Base_colocaciones`` or ``Base_vcredito``, else a sheet
+record. The job picks the sheet by name (``Base_colocaciones``, ``Base_vcredito`` or ``Base_captaciones``, else a sheet
 named like it or like a base, else the first), binds header labels in either spelling generation (compared as upper-case
 letters and digits only), and routes by file name: ``Mut`` workbooks go to the whole-system table,
 ``S1``..``S3`` workbooks to the per-segment table with their segment. Rows equal in every field
@@ -102,6 +102,8 @@ class ReportLayout:
     counts: list
     texts: list
     schema: StructType
+    iso_dates_only: bool = False
+    min_year: int | None = None
 
 
 LOANS_LAYOUT = ReportLayout(
@@ -115,6 +117,34 @@ VOLUME_LAYOUT = ReportLayout(
 )
 
 
+# Fields of the deposit base and their header spellings, tried in order.
+DEPOSIT_LABELS = {
+    "fecha_corte": ["FECHADECORTE"],
+    "saldo": ["SALDO"],
+    "num_clientes": ["NUMERODECLIENTES"],
+    "num_cuentas": ["NUMERODECUENTAS"],
+    "region": ["REGION"],
+    "provincia": ["PROVINCIA"],
+    "canton": ["CANTON"],
+    "tipo_deposito": ["TIPODEDEPOSITO"],
+    "estado_operacion": ["ESTADOOPERACION"],
+    "ruc": ["RUC"],
+    "razon_social": ["RAZONSOCIAL"],
+}
+DEPOSIT_TEXTS = ["region", "provincia", "canton", "tipo_deposito", "estado_operacion", "ruc", "razon_social"]
+DEPOSITS_SCHEMA = StructType(
+    [StructField("tabla", StringType()), StructField("anio", IntegerType()), StructField("sector", IntegerType()),
+     StructField("saldo", DoubleType()), StructField("num_clientes", IntegerType()),
+     StructField("num_cuentas", IntegerType()), StructField("fecha_corte", DateType())]
+    + [StructField(c, StringType()) for c in DEPOSIT_TEXTS]
+)
+DEPOSITS_LAYOUT = ReportLayout(
+    "captaciones", ("bruto",), "base_captaciones", ("mutualistas_captaciones", "mutualistas_captaciones_sectores"),
+    DEPOSIT_LABELS, ["saldo"], ["num_clientes", "num_cuentas"], DEPOSIT_TEXTS, DEPOSITS_SCHEMA,
+    iso_dates_only=True, min_year=2017,
+)
+
+
 def segment(name: Column) -> Column:
     """The segment 1..3 a file name carries as ``S1``..``S3`` between separators or at the end."""
     stem = F.regexp_replace(name, r"\.[^.]*$", "")
@@ -131,6 +161,9 @@ def report_workbooks(spark: SparkSession, root: str, layout: ReportLayout) -> Da
     )
     for word in layout.excluded:
         files = files & ~F.col("path").contains(word)
+    if layout.min_year is not None:
+        folder_year = F.regexp_extract(name, r"(?:^|/)(\d{4})/[^/]*$", 1)
+        files = files & ((folder_year == "") | (folder_year.cast("int") >= layout.min_year))
     g = grid.sheets(spark, root, files)
     mut = F.col("name").rlike("(?i)mut")
     whole, per_segment = layout.tables
@@ -152,7 +185,9 @@ def _cell_number(c: Column) -> Column:
     return F.when(c["kind"] == "number", numbers.plain(c["text"])).otherwise(numbers.comma_thousands(c["text"]))
 
 
-def _cell_date(c: Column) -> Column:
+def _cell_date(c: Column, iso_only: bool = False) -> Column:
+    if iso_only:
+        return F.when(c["kind"].isin("date", "text"), dates.iso_prefix(c["text"]))
     return F.coalesce(
         F.when(c["kind"] == "date", dates.iso_prefix(c["text"])),
         F.when(c["kind"] == "number", dates.from_serial(numbers.plain(c["text"]))),
@@ -188,7 +223,7 @@ def report_rows(g: DataFrame, layout: ReportLayout) -> DataFrame:
         "tabla", "sector",
         *[_cell_number(F.col(c)).alias(c) for c in layout.amounts],
         *[numbers.truncate_int(_cell_number(F.col(c))).cast("int").alias(c) for c in layout.counts],
-        _cell_date(F.col("fecha_corte")).alias("fecha_corte"),
+        _cell_date(F.col("fecha_corte"), layout.iso_dates_only).alias("fecha_corte"),
         *[empty_to_null(F.col(c)["text"]).alias(c) for c in layout.texts],
     ).filter(F.col("fecha_corte").isNotNull())
     out = typed.withColumn("anio", F.year("fecha_corte"))
@@ -206,5 +241,7 @@ def _job(layout: ReportLayout, folder: str):
 
 coop_loans = _job(LOANS_LAYOUT, "mutualistas_colocaciones")
 coop_credit_volume = _job(VOLUME_LAYOUT, "mutualistas_colocaciones_volumen_credito")
+coop_deposits = _job(DEPOSITS_LAYOUT, "mutualistas_captaciones")
 coop_loans.__doc__ = "Cooperative loan portfolio from the report workbooks, whole-system and per-segment tables."
 coop_credit_volume.__doc__ = "Cooperative credit volume from the report workbooks, whole-system and per-segment tables."
+coop_deposits.__doc__ = "Cooperative deposits from the report workbooks, whole-system and per-segment tables."

@@ -148,3 +148,33 @@ def test_coop_credit_volume_reports(spark):
         ("mutualistas_colocaciones_volumen_credito_sectores", 3, datetime.date(2024, 3, 31), "0190000001001",
          "CONSUMO", 5000.5, 2, 3),
     ]
+
+
+def test_coop_deposit_reports_iso_dates_and_start_year(spark):
+    from cuadrante.plans import coop_reports
+
+    from .landing import Landing
+
+    base = {
+        "Base_captaciones": {
+            0: ["FECHA DE CORTE", "SALDO", "NUMERO DE CLIENTES", "NUMERO DE CUENTAS", "TIPO DE DEPOSITO",
+                "ESTADO OPERACIÓN"],
+            1: ["d:2019-06-30", 1500.25, 10, 12, "AHORRO", "ACTIVA"],
+            2: ["2019-07-31 00:00:00", 10, 1, 1, "PLAZO", "ACTIVA"],
+            3: ["31/8/2019", 10, 1, 1, "PLAZO", "ACTIVA"],
+        }
+    }
+    root = (
+        Landing()
+        .workbook(1, "landing/mutualistas/captaciones_2019/2019/Captaciones_Mut.xlsx", "2019-09-01", base)
+        .workbook(2, "landing/mutualistas/captaciones_2016/2016/Captaciones_Mut.xlsx", "2016-09-01", base)
+        .write(spark)
+    )
+    got = sorted(
+        (r["tabla"], r["fecha_corte"], r["saldo"], r["num_clientes"], r["tipo_deposito"], r["estado_operacion"])
+        for r in coop_reports.coop_deposits(spark, root).collect()
+    )
+    assert got == [
+        ("mutualistas_captaciones", datetime.date(2019, 6, 30), 1500.25, 10, "AHORRO", "ACTIVA"),
+        ("mutualistas_captaciones", datetime.date(2019, 7, 31), 10.0, 1, "PLAZO", "ACTIVA"),
+    ]
