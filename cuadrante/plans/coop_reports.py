@@ -1,10 +1,11 @@
-"""Cooperative report workbooks: loan-portfolio, credit-volume and deposit bases, whole-system or per segment.
+"""Cooperative report workbooks: loan-portfolio, credit-volume and deposit bases, and credit cards.
 
 Each workbook of a cooperative report archive holds a base sheet with one header row and one row per
 record. The job picks the sheet by name (``Base_colocaciones``, ``Base_vcredito`` or ``Base_captaciones``, else a sheet
 named like it or like a base, else the first), binds header labels in either spelling generation (compared as upper-case
 letters and digits only), and routes by file name: ``Mut`` workbooks go to the whole-system table,
-``S1``..``S3`` workbooks to the per-segment table with their segment. Rows equal in every field
+``S1``..``S3`` workbooks to the per-segment table with their segment. Card workbooks are read
+sheet by sheet, each sheet routed to the table with or without payment method by its name. Rows equal in every field
 collapse to one, which an aggregate with a map-side combine does without a window over rows.
 """
 
@@ -195,9 +196,10 @@ def _cell_date(c: Column, iso_only: bool = False) -> Column:
     )
 
 
-def base_rows(g: DataFrame, labels: dict, base: str) -> DataFrame:
-    """Rows of each workbook's base sheet with fields bound by its first row's labels."""
-    g = g.join(chosen_sheet(g, base), grid.SHEET, "left_semi")
+def base_rows(g: DataFrame, labels: dict, base: str | None, keep: tuple = ("tabla", "sector")) -> DataFrame:
+    """Rows of each workbook's base sheet (every sheet when ``base`` is None), bound by its first row's labels."""
+    if base is not None:
+        g = g.join(chosen_sheet(g, base), grid.SHEET, "left_semi")
     first = g.groupBy(*grid.SHEET).agg(F.min_by("cells", "row_idx").alias("header"), F.min("row_idx").alias("header_row"))
     keys = F.transform(F.col("header"), lambda c: compact_key(c["text"]))
     rev = F.reverse(keys)
@@ -213,7 +215,7 @@ def base_rows(g: DataFrame, labels: dict, base: str) -> DataFrame:
     def at(f: str) -> Column:
         return F.when(F.col(f"__{f}").isNotNull(), F.get(F.col("cells"), F.col(f"__{f}")))
 
-    return body.select("tabla", "sector", *[at(f).alias(f) for f in labels])
+    return body.select(*keep, *[at(f).alias(f) for f in labels])
 
 
 def report_rows(g: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -245,3 +247,68 @@ coop_deposits = _job(DEPOSITS_LAYOUT, "mutualistas_captaciones")
 coop_loans.__doc__ = "Cooperative loan portfolio from the report workbooks, whole-system and per-segment tables."
 coop_credit_volume.__doc__ = "Cooperative credit volume from the report workbooks, whole-system and per-segment tables."
 coop_deposits.__doc__ = "Cooperative deposits from the report workbooks, whole-system and per-segment tables."
+
+
+CARDS_WITH_METHOD = "mutualistas_colocaciones_tarjetas_con_forma_pago"
+CARDS_WITHOUT_METHOD = "mutualistas_colocaciones_tarjetas_sin_forma_pago"
+# Card fields and their header spellings; each table reads the fields it has.
+CARD_LABELS = {
+    "fecha": ["FECHA"],
+    "forma_pago": ["FORMAPAGO"],
+    "sexo": ["SEXO"],
+    "instruccion": ["INSTRUCCION"],
+    "rango_edad": ["RANGOEDAD"],
+    "num_tarjetahabientes": ["NUMEROTARJETAHABIENTES"],
+    "num_tarjetas": ["NUMEROTARJETAS"],
+    "capital_por_vencer": ["CAPITALPORVENCER"],
+    "capital_vencido": ["CAPITALVENCIDO"],
+    "capital_no_devenga": ["CAPITALNODEVENGAINTERESES"],
+    "capital_consumo": ["CAPITALCONSUMO"],
+}
+CARD_AMOUNTS = ["capital_por_vencer", "capital_vencido", "capital_no_devenga", "capital_consumo"]
+CARDS_SCHEMA = StructType(
+    [StructField("tabla", StringType()), StructField("anio", IntegerType()), StructField("fecha", DateType()),
+     StructField("forma_pago", StringType()), StructField("sexo", StringType()),
+     StructField("instruccion", StringType()), StructField("rango_edad", StringType()),
+     StructField("num_tarjetahabientes", IntegerType()), StructField("num_tarjetas", IntegerType())]
+    + [StructField(c, DoubleType()) for c in CARD_AMOUNTS]
+)
+
+
+def card_table(sheet: Column, name: Column) -> Column:
+    """``sin`` in the sheet name, else ``con`` there, else ``sin`` in the file name decides the table."""
+    low, file_low = F.lower(sheet), F.lower(name)
+    without = F.when(low.contains("sin"), True).when(low.contains("con"), False).otherwise(file_low.contains("sin"))
+    return F.when(without, F.lit(CARDS_WITHOUT_METHOD)).otherwise(F.lit(CARDS_WITH_METHOD))
+
+
+def _european(c: Column) -> Column:
+    return F.when(c["kind"] == "number", numbers.plain(c["text"])).otherwise(numbers.european(c["text"]))
+
+
+def card_rows(g: DataFrame) -> DataFrame:
+    """Every sheet of the card workbooks, routed per sheet; rows equal in every field collapse."""
+    g = g.withColumn("tabla", card_table(F.col("sheet"), F.col("name")))
+    rows = base_rows(g, CARD_LABELS, None, keep=("tabla",))
+    with_method = F.col("tabla") == CARDS_WITH_METHOD
+    typed = rows.select(
+        "tabla",
+        _cell_date(F.col("fecha")).alias("fecha"),
+        F.when(with_method, empty_to_null(F.col("forma_pago")["text"])).alias("forma_pago"),
+        *[empty_to_null(F.col(c)["text"]).alias(c) for c in ["sexo", "instruccion", "rango_edad"]],
+        *[F.when(~with_method, numbers.truncate_int(_cell_number(F.col(c))).cast("int")).alias(c)
+          for c in ["num_tarjetahabientes", "num_tarjetas"]],
+        *[_european(F.col(c)).alias(c) for c in CARD_AMOUNTS],
+    ).filter(F.col("fecha").isNotNull())
+    return typed.withColumn("anio", F.year("fecha")).select(*CARDS_SCHEMA.fieldNames()).dropDuplicates()
+
+
+def coop_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Cooperative credit cards, with and without payment method, routed by sheet or file name."""
+    name = F.coalesce(F.col("member"), F.col("path"))
+    files = F.col("path").contains("/mutualistas/") & F.lower(F.col("path")).contains("tarjeta") & F.lower(
+        name
+    ).rlike(r"\.xls[xm]$")
+    g = grid.sheets(spark, root, files)
+    target = fresh_folder(spark, "mutualistas_colocaciones_tarjetas")
+    return append_new_rows(spark, card_rows(g), target, CARDS_SCHEMA, partition_by=["tabla"])

@@ -178,3 +178,27 @@ def test_coop_deposit_reports_iso_dates_and_start_year(spark):
         ("mutualistas_captaciones", datetime.date(2019, 6, 30), 1500.25, 10, "AHORRO", "ACTIVA"),
         ("mutualistas_captaciones", datetime.date(2019, 7, 31), 10.0, 1, "PLAZO", "ACTIVA"),
     ]
+
+
+def test_coop_cards_route_by_sheet_then_file_name(spark):
+    from cuadrante.plans import coop_reports
+
+    from .landing import Landing
+
+    with_method = {0: ["FECHA", "FORMA PAGO", "SEXO", "CAPITAL POR VENCER"], 1: ["d:2024-01-31", "TOTAL", "F", "1.234,56"]}
+    without = {0: ["FECHA", "SEXO", "NUMERO TARJETAS", "CAPITAL POR VENCER"], 1: ["d:2024-01-31", "M", 7, 10]}
+    root = (
+        Landing()
+        .workbook(1, "landing/mutualistas/tarjetas_2024/Tarjetas_2024.xlsx", "2024-02-01",
+                  {"Con forma de pago": with_method, "Sin forma de pago": without})
+        .workbook(2, "landing/mutualistas/tarjetas_2024/Tarjetas_sin_2024.xlsx", "2024-02-01", {"Base": without})
+        .write(spark)
+    )
+    got = sorted(
+        (r["tabla"], r["fecha"], r["forma_pago"], r["sexo"], r["num_tarjetas"], r["capital_por_vencer"])
+        for r in coop_reports.coop_cards(spark, root).collect()
+    )
+    assert got == [
+        ("mutualistas_colocaciones_tarjetas_con_forma_pago", datetime.date(2024, 1, 31), "TOTAL", "F", None, 1234.56),
+        ("mutualistas_colocaciones_tarjetas_sin_forma_pago", datetime.date(2024, 1, 31), None, "M", 7, 10.0),
+    ]
