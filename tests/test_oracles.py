@@ -26,6 +26,7 @@ CASES.update(
         "cpi_history": (prices.cpi_history, prices.CPI_HISTORY_SQL),
         "cpi_regional": (prices.cpi_regional, prices.CPI_REGIONAL_SQL),
         "reserves": (external.reserves, external.RESERVES_SQL),
+        "exchange_rate_index": (external.exchange_rate_index, external.EXCHANGE_RATE_INDEX_SQL),
         "monetary_balances": (monetary.monetary_balances, monetary.MONETARY_BALANCES_SQL),
     }
 )
