@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cuadrante.plans import accounts, blank_rows, companies, external, indicators, inventory, monetary, prices, sales
+from cuadrante.plans import accounts, banks, blank_rows, companies, external, indicators, inventory, monetary, prices, sales
 
 from .oracle import assert_same
 
@@ -27,6 +27,8 @@ CASES.update(
         "cpi_regional": (prices.cpi_regional, prices.CPI_REGIONAL_SQL),
         "reserves": (external.reserves, external.RESERVES_SQL),
         "exchange_rate_index": (external.exchange_rate_index, external.EXCHANGE_RATE_INDEX_SQL),
+        "bank_deposits": (banks.bank_deposits, banks.BANK_DEPOSITS_SQL),
+        "deposits_by_province_month": (banks.deposits_by_province_month, banks.DEPOSITS_BY_PROVINCE_MONTH_SQL),
         "monetary_balances": (monetary.monetary_balances, monetary.MONETARY_BALANCES_SQL),
     }
 )
