@@ -30,6 +30,7 @@ CASES.update(
         "bank_deposits": (banks.bank_deposits, banks.BANK_DEPOSITS_SQL),
         "deposits_by_province_month": (banks.deposits_by_province_month, banks.DEPOSITS_BY_PROVINCE_MONTH_SQL),
         "monetary_balances": (monetary.monetary_balances, monetary.MONETARY_BALANCES_SQL),
+        "monetary_summary": (monetary.monetary_summary, monetary.MONETARY_SUMMARY_SQL),
     }
 )
 
