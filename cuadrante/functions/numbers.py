@@ -38,12 +38,17 @@ def european(c: str | Column) -> Column:
     return plain(normalised)
 
 
-def comma_decimal(c: str | Column, strip_percent: bool = True) -> Column:
-    """Comma as decimal mark; ``-`` is NULL; ``59,2%`` is 59.2 when percent signs are stripped."""
+def comma_decimal_text(c: str | Column, strip_percent: bool = True) -> Column:
+    """The text ``comma_decimal`` reads: trimmed, percent signs optionally removed, comma made a point."""
     x = strip(col_(c))
     if strip_percent:
         x = strip(F.regexp_replace(x, "%", ""))
-    return plain(F.regexp_replace(x, ",", "."))
+    return F.regexp_replace(x, ",", ".")
+
+
+def comma_decimal(c: str | Column, strip_percent: bool = True) -> Column:
+    """Comma as decimal mark; ``-`` is NULL; ``59,2%`` is 59.2 when percent signs are stripped."""
+    return plain(comma_decimal_text(c, strip_percent))
 
 
 def strip_symbols(c: str | Column) -> Column:
