@@ -285,3 +285,32 @@ def test_money_supply_binds_by_keywords_and_keeps_last_row_of_month(spark):
         (2023, "Noviembre", 10.0, 100.0, 1.5, 300.0, 2.5, None),
         (2024, "Enero", 13.0, 103.0, 1.8, 303.0, 2.8, None),
     ]
+
+
+def test_labour_rates_one_row_per_indicator_line(spark):
+    from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+    from cuadrante.plans import labour
+
+    # Made up for the test: a quarterly rates file, Latin-1, semicolons, three title lines.
+    values = ";".join(["41,5"] + [""] * 19 + ["-"])
+    lines = [
+        "Tasas de empleo", "Nacional, urbano y rural", "periodo;indicador;total",
+        f"IV - 2020;Tasa de participación;{values}",
+        f"IV - 2020;Tasa de participación;{values}",
+        "I - 2021;Desempleo;3,9;4",
+        "Total;Desempleo;1",
+    ]
+    root = Landing().workbook(1, "landing/empleo/2021/I/1. Tasas de empleo trimestral.csv", "2021-04-01", {}).write(spark)
+    schema = StructType([StructField("file_id", LongType()), StructField("line_no", LongType()),
+                         StructField("raw", BinaryType())])
+    rows = [(1, n, text.encode("latin-1")) for n, text in enumerate(lines)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/file_lines.parquet")
+    out = labour.labour_levels_rates(spark, root)
+    got = _rows(out, "trimestre", "anio", "trimestre_num", "indicador", "nacional_total", "area_urbano", "etnia_otro")
+    assert got == [
+        ("I - 2021", 2021, 1, "Desempleo", 3.9, 4.0, None),
+        ("IV - 2020", 2020, 4, "Tasa de participación", 41.5, None, None),
+        ("IV - 2020", 2020, 4, "Tasa de participación", 41.5, None, None),
+    ]
+    assert out.filter("fecha_mensual is not null").count() == 0
