@@ -314,3 +314,27 @@ def test_labour_rates_one_row_per_indicator_line(spark):
         ("IV - 2020", 2020, 4, "Tasa de participación", 41.5, None, None),
     ]
     assert out.filter("fecha_mensual is not null").count() == 0
+
+
+def test_labour_sectors_fill_down_and_repeated_period(spark):
+    from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+    from cuadrante.plans import labour
+
+    # Made up for the test: a sector file, Latin-1, one title line, a repeated last period column.
+    lines = ["title;;;;", ";;IV - 2020;I - 2021;I - 2021", "Nacional;Formal;41,5%;42,0%;99", ";Informal;50,1%;-;99",
+             "Urbano;;1;2;3"]
+    root = Landing().workbook(1, "landing/empleo/2021/I/4. Sectorización del Empleo.csv", "2021-04-01", {}).write(spark)
+    schema = StructType([StructField("file_id", LongType()), StructField("line_no", LongType()),
+                         StructField("raw", BinaryType())])
+    spark.createDataFrame([(1, n, t.encode("latin-1")) for n, t in enumerate(lines)], schema).write.parquet(
+        f"{root}/file_lines.parquet"
+    )
+    got = _rows(labour.labour_sectors(spark, root), "ambito", "sector", "trimestre", "anio", "trimestre_num",
+                "porcentaje")
+    assert [r for r in got if r[5] is not None] == [
+        ("Nacional", "Formal", "I - 2021", 2021, 1, 42.0),
+        ("Nacional", "Formal", "IV - 2020", 2020, 4, 41.5),
+        ("Nacional", "Informal", "IV - 2020", 2020, 4, 50.1),
+    ]
+    assert [r[:3] for r in got if r[5] is None] == [("Nacional", "Informal", "I - 2021")]
