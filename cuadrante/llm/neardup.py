@@ -30,7 +30,11 @@ ship_with_tasks(__name__)
 #: Sketch size; the overlap of two full sketches that similar texts reach but for one pair in 10^7;
 #: the estimate below which a pair is given up, five standard errors under the threshold of 0.8.
 KEPT, SHARED, LEAST = 40, 18, 0.48
+#: Listed values that similar texts must have in common, or all that short texts must.
+MATCHES = 4
 PIVOTS = 8
+#: The bitmap of ids that full sets are made of holds two to this power bytes.
+FILTER_BYTES = 20
 PERCENT = 80
 
 
@@ -57,26 +61,33 @@ def sketches(df: DataFrame, id: str, text: str, words: int) -> DataFrame:
 
 
 def listed(classes: DataFrame) -> DataFrame:
-    """(value, class): each class under its rarest sketch values, where another class is listed too.
+    """(value, class, need): each class under its rarest sketch values, where another is listed too.
 
-    Two sets that share at least c of their values share one of the first n - c + 1 in any common
-    order. Values held once come first in the order and need no list.
+    Two sets that share at least c of their values share t of the first n - c + t in any common
+    order. Values held once come first in the order and need no list. A similar class is met in
+    ``need`` lists at least, so pairs that share a value or two by chance are dropped early.
     """
     held = classes.select("class", "size", F.explode("sketch").alias("value"))
     often = held.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     most = KEPT * PERCENT // 100
-    kept = F.least("size", F.lit(KEPT))
     shared = F.when(F.col("size") <= most, F.ceil(F.col("size") * PERCENT / 100)).otherwise(SHARED)
     rows = held.join(often, "value").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("v"))
-    first = F.greatest(kept - shared + 1 - (kept - F.size("v")), F.lit(0)).cast("int")
-    rows = rows.select("class", F.explode(F.slice("v", F.lit(1), first)).alias("v")).select("class", "v.value")
+    need = F.least(shared, F.lit(MATCHES))
+    first = F.greatest(F.size("v") - shared + need, F.lit(0)).cast("int")
+    rows = rows.select("class", need.cast("int").alias("need"), F.explode(F.slice("v", F.lit(1), first)).alias("v"))
+    rows = rows.select("class", "need", "v.value")
     return rows.join(rows.groupBy("value").count().where("count > 1").select("value"), "value")
 
 
+def met(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that occur in as many lists as similar classes do."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("need", "least")).alias("m")).where("n >= m")
+
+
 def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose union sketch lets them be similar, with the estimate."""
     side = lambda name: classes.select(F.col("class").alias(name), F.col("size").alias(f"n{name}"), F.col("sketch").alias(f"s{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
     both = both.where((100 * F.col("na") >= PERCENT * F.col("nb")) & (100 * F.col("nb") >= PERCENT * F.col("na")))
     union = both.withColumn("union", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, KEPT))
     common = F.size(F.array_intersect(F.array_intersect("union", "sa"), "sb"))
@@ -90,6 +101,41 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= PERCENT * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, set): the full shingle sets of the texts (id, text) whose id is in ``ids``.
+
+    A bitmap of hashed ids, of one fixed size, goes to every task, so other texts are neither hashed
+    nor shuffled. However full it is, the join afterwards keeps exactly the ids asked for.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(8 << FILTER_BYTES)).alias("place")
+
+    def mark(batches):
+        held = np.zeros(8 << FILTER_BYTES, bool)
+        for batch in batches:
+            held[batch["place"].to_numpy()] = True
+        yield pa.RecordBatch.from_pydict({"held": [np.packbits(held).tobytes()]})
+
+    ids = materialize(ids, "ids")
+    held = np.zeros(1 << FILTER_BYTES, np.uint8)
+    for row in ids.select(place).coalesce(8).mapInArrow(mark, "held binary").toLocalIterator():
+        held |= np.frombuffer(row["held"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(held)
+
+    def prepare():
+        shingler, wanted = Shingler(words), np.unpackbits(shared.value).view(bool)
+
+        def work(rows: pa.Array) -> list[pa.Array]:
+            inside = wanted[rows.field("place").to_numpy()]
+            found = iter(shingler.sets(rows.field("text").filter(pa.array(inside))))
+            return [pa.array([next(found) if i else None for i in inside], pa.list_(pa.int64()))]
+
+        return work
+
+    rows = texts.where("id IS NOT NULL").select("id", F.struct("text", place).alias("row"))
+    found = with_struct(rows, "row", "s", "set array<long>", prepare).select("id", "s.set").where("set IS NOT NULL")
+    return materialize(found.join(ids, "id", "left_semi"), "sets")
+
+
 def group(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
     """One row per row of ``df``: id, n_shingles, component_id and kept.
 
@@ -104,48 +150,33 @@ def group(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5)
     classes = rows.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("class"), F.first("sketch").alias("sketch"))
     classes = materialize(classes, "classes")
     lists = materialize(listed(classes), "lists")
-    members = lists.select(F.col("class").alias(id)).distinct()
-    texts = df.select(id, text).join(members, id, "left_semi")
-
-    def prepare():
-        shingler = Shingler(words)
-        return lambda texts: [pa.array(shingler.sets(texts), pa.list_(pa.int64()))]
-
-    sets = with_struct(texts, text, "s", "set array<long>", prepare).select(F.col(id).alias("class"), "s.set")
-    sets = materialize(sets, "sets")
-    links = None
-
-    def grouped() -> DataFrame:
-        """The lists with each class's present group."""
-        if links is None:
-            return lists.withColumn("root", F.col("class"))
-        found = components(links).withColumnRenamed("node", "class")
-        return lists.join(found, "class", "left").withColumn("root", F.coalesce("root", "class"))
-
-    def add(pairs: DataFrame) -> None:
-        nonlocal links
-        found = materialize(confirmed(pairs, sets), "similar")
-        links = found if links is None else links.unionByName(found)
-
-    for turn in range(2):
-        now = materialize(grouped(), "grouped")
-        place = F.xxhash64("class", F.lit(turn))
-        ranked = F.struct(place.alias("place"), F.col("class").alias("b"), F.col("root").alias("other"))
-        pivots = now.groupBy("value").agg(
-            F.array(*(F.min(F.when(F.pmod(place, F.lit(PIVOTS)) == k, ranked)) for k in range(PIVOTS))).alias("pivots")
-        )
-        pivots = pivots.select("value", F.explode(F.array_compact("pivots")).alias("p")).select("value", "p.b", "p.other")
-        pairs = now.join(pivots, "value").where("root <> other").select(F.col("class").alias("a"), "b").distinct()
-        best = likely(pairs, classes).groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-        add(best)
-    now = materialize(grouped(), "grouped")
+    ranked = lambda turn: F.struct(F.xxhash64("class", F.lit(turn)).alias("place"), F.col("class").alias("b"), F.col("need").alias("least"))
+    part = lambda turn: F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(PIVOTS))
+    picks = [F.min(F.when(part(turn) == k, ranked(turn))) for turn in range(2) for k in range(PIVOTS)]
+    pivots = lists.groupBy("value").agg(F.array(*picks).alias("p")).select("value", F.explode(F.array_distinct(F.array_compact("p"))).alias("p"))
+    pairs = lists.withColumnRenamed("class", "a").join(pivots.select("value", "p.b", "p.least"), "value").where("a <> b")
+    pairs = materialize(likely(met(pairs), classes), "pairs")
+    texts = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
+    best = materialize(pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")), "pairs")
+    links = materialize(confirmed(best, sets), "similar")
     # In each list the largest group is connected; all others are compared with every other group.
+    now = lists.join(components(links).withColumnRenamed("node", "class"), "class", "left")
+    now = materialize(now.withColumn("root", F.coalesce("root", "class")), "grouped")
     sizes = now.groupBy("value", "root").count()
     main = sizes.groupBy("value").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
-    outside = now.join(main.where("n > 1"), "value").where("root <> main").select("value", F.col("class").alias("a"), F.col("root").alias("other"))
-    pairs = outside.join(now, "value").where("root <> other")
-    pairs = pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct()
-    add(likely(pairs, classes))
+    main = main.where("n > 1").drop("n")
+    outside = now.join(main, "value").where("root <> main").select(
+        "value", F.col("class").alias("a"), F.col("root").alias("other"), F.col("need").alias("least")
+    )
+    # Two classes outside the main group meet from both sides; one side is enough.
+    pairs = outside.join(now.withColumnRenamed("class", "b").join(main, "value"), "value")
+    pairs = met(pairs.where("root <> other AND (a < b OR root = main)"))
+    pairs = materialize(likely(pairs, classes), "pairs")
+    more = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id", "left_anti")
+    if not more.isEmpty():
+        sets = sets.unionByName(shingle_sets(texts, more, words))
+    links = links.unionByName(materialize(confirmed(pairs, sets), "similar"))
     found = components(links).withColumnRenamed("node", "class")
     named = classes.select(*key, "class").join(found, "class", "left").select(*key, F.coalesce("root", "class").alias("component"))
     out = rows.join(named, key, "left")
