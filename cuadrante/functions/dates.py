@@ -38,10 +38,10 @@ def day_first_unless_impossible(c: str | Column) -> Column:
     return F.when(month_first, month_day_year(x)).otherwise(day_month_year(x))
 
 
-def from_serial(n: Column, low: float = 40000, high: float = 60000) -> Column:
-    """A spreadsheet day serial strictly between ``low`` and ``high`` as a date."""
+def from_serial(n: Column) -> Column:
+    """A spreadsheet day serial as a date, for every day up to the year 9999."""
     return F.when(
-        (n > low) & (n < high), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(n).cast("int"))
+        (n >= 1) & (n < 2_958_466), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(n).cast("int"))
     )
 
 

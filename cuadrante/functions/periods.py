@@ -109,22 +109,14 @@ def year_dot_month(c: str | Column) -> tuple[Column, Column]:
 def month_dash_yy(c: str | Column, pivot: int = 30, longer_names: bool = False) -> tuple[Column, Column]:
     """(year, month) from ``dic-99`` or ``sept-15``: ``yy`` up to ``pivot`` is 20yy, else 19yy.
 
-    With ``longer_names`` any word is read by its first three letters, so ``diciembre-99`` and
-    ``septiembre-15`` parse as well.
+    With ``longer_names`` a month's full name counts as well, as in ``diciembre-99``.
     """
     x = strip(col_(c))
     pattern = r"^([A-Za-z]+)\.?-(\d{2})$"
-    word = F.lower(F.regexp_extract(x, pattern, 1))
+    words = {"sept": 9} | {short: i for i, short in enumerate(MONTH_ABBREVIATIONS, 1)}
     if longer_names:
-        by_word = F.coalesce(F.try_element_at(_abbr_to_num(), word), F.try_element_at(_abbr_to_num(), F.substring(word, 1, 3)))
-        month = F.when(x.rlike(pattern), F.when(word == "sept", F.lit(9)).otherwise(by_word))
-    else:
-        month = F.when(
-            x.rlike(pattern) & (F.length(word) >= 3),
-            F.when(word == "sept", F.lit(9)).otherwise(
-                F.when(F.length(word) == 3, F.try_element_at(_abbr_to_num(), word))
-            ),
-        )
+        words |= {name.lower(): i for i, name in enumerate(MONTH_NAMES, 1)}
+    month = F.try_element_at(_map(words), F.lower(F.regexp_extract(x, pattern, 1)))
     yy = F.regexp_extract(x, pattern, 2).try_cast("int")
     yr = F.when(yy <= pivot, yy + 2000).otherwise(yy + 1900)
     return F.when(month.isNotNull(), yr), month

@@ -117,3 +117,16 @@ def title_if_upper(c: str | Column) -> Column:
 def file_name(path: str | Column) -> Column:
     """The last segment of a slash-separated path."""
     return F.regexp_extract(col_(path), r"([^/]*)$", 1)
+
+
+def without_outline(c: Column) -> Column:
+    """A label without the outline mark before it, as in ``1.2 Total`` or ``A. Total``.
+
+    A mark is a first word of dot-separated parts that are each a number or a single letter; what
+    follows the last dot may only be a number.
+    """
+    mark = F.regexp_extract(c, r"^\S+(?=\s)", 0)
+    parts = F.split(mark, r"\.")
+    before, last = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), F.element_at(parts, -1)
+    plain = F.forall(before, lambda p: p.rlike(r"^\d+$") | p.rlike("^[A-Za-z]$")) & last.rlike(r"^\d*$")
+    return F.when((F.size(parts) > 1) & plain, strip(F.substr(c, F.length(mark) + 1))).otherwise(c)

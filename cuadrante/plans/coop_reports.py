@@ -147,11 +147,13 @@ DEPOSITS_LAYOUT = ReportLayout(
 
 
 def segment(name: Column) -> Column:
-    """The segment 1..3 a file name carries as ``S1``..``S3`` between separators or at the end."""
-    stem = F.regexp_replace(name, r"\.[^.]*$", "")
-    inside = F.regexp_extract(name, r"(?i)[_\-\s]S([123])[_\-.\s]", 1)
-    at_end = F.regexp_extract(stem, r"(?i)S([123])$", 1)
-    return F.when(inside != "", inside.cast("int")).when(at_end != "", at_end.cast("int"))
+    """The segment 1..3 a file name carries: a part ``S1``..``S3``, or those letters at its end."""
+    marks = {f"S{n}": n for n in (1, 2, 3)}
+    parts = F.split(F.upper(name), r"[^A-Z0-9]+")
+    stem = F.element_at(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1))), -1)
+    own = F.get(F.filter(parts, lambda part: part.isin(*marks)), 0)
+    mark = F.coalesce(own, F.right(stem, F.lit(2)))
+    return F.coalesce(*(F.when(mark == text, n) for text, n in marks.items()))
 
 
 def report_workbooks(spark: SparkSession, root: str, layout: ReportLayout) -> DataFrame:

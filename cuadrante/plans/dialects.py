@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadrante.session import spread
 from cuadrante.sources import landed
 from cuadrante.sources.lines import sniff_dialects as sniff
 
 
 def sniff_dialects(spark: SparkSession, root: str) -> DataFrame:
     """One row per file that has lines, with the dialect a reader should use."""
-    lines = spread(landed.read_table(spark, root, "file_lines"))
+    lines = landed.read_table(spark, root, "file_lines")
     return sniff(lines).select("file_id", "encoding", "has_bom", "delimiter", "header_fields")

@@ -83,18 +83,6 @@ def materialize(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
-def spread(df):
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A large input already arrives in many partitions and passes through unchanged; a small one
-    (a single-row-group file, say) is dealt round-robin so every core takes part.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to the executors by value with each task that uses them.
 

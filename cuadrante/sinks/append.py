@@ -78,3 +78,19 @@ def append_new_rows(
 ) -> DataFrame:
     """Append rows not equal in every column to a row the target holds."""
     return append_new_keys(spark, df, target, schema.fieldNames(), schema, partition_by)
+
+
+def bring_up_to_date(
+    spark: SparkSession, df: DataFrame, target: str, partition_by: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Make the target's partitions that ``df`` has rows for hold exactly the distinct rows of ``df``.
+
+    Where the target has no row that ``df`` lacks, rows are only appended, and files stay in place.
+    """
+    rows = df.select(*schema.fieldNames()).distinct()
+    existing = read_target(spark, target, schema)
+    if existing is None or existing.select(*schema.fieldNames()).subtract(rows).isEmpty():
+        return append_new_rows(spark, rows, target, schema, partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(target)
+    return read_back(spark, target, schema)

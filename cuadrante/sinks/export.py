@@ -54,9 +54,11 @@ def export_tables(
             df = job()
             if cap:
                 df = df.limit(cap)
-            df.write.mode("errorifexists").option("header", True).option("sep", delimiter).csv(folder)
-            written = spark.read.schema(df.schema).option("header", True).option("sep", delimiter).csv(folder)
-            results.append((name, written.count(), "ok"))
+            writer = df.write.mode("errorifexists").option("header", True).option("sep", delimiter)
+            writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+            # A text may hold line breaks, so rows are counted as a reader of quoted fields finds them.
+            reader = spark.read.schema(df.schema).option("header", True).option("sep", delimiter)
+            results.append((name, reader.option("multiLine", True).csv(folder).count(), "ok"))
         except Exception:  # one failing table does not stop the rest
             results.append((name, None, "failed"))
     return spark.createDataFrame(results, EXPORT_SCHEMA)

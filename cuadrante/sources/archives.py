@@ -95,7 +95,7 @@ def _batches(batches, schema: StructType, rows_of) -> Iterator[pa.RecordBatch]:
                         if len(buffer) >= BATCH_ROWS:
                             yield flush()
             except Exception as exc:  # a bad archive is reported and skipped
-                buffer.append((path, *([None] * (width - 2)), f"{type(exc).__name__}: {exc}"[:500]))
+                buffer.append((path, *([None] * (width - 2)), f"{type(exc).__name__}: {exc}"))
     if buffer:
         yield flush()
 

@@ -40,9 +40,9 @@ def _valid_utf8_allowing_cut(b: Column) -> Column:
         h = _byte_hex(b, pos)
         return (h >= "80") & (h <= "BF")
 
-    cut1 = (n >= 1) & head(1) & (_byte_hex(b, -1) >= "C0")
-    cut2 = (n >= 2) & head(2) & (_byte_hex(b, -2) >= "E0") & cont(-1)
-    cut3 = (n >= 3) & head(3) & (_byte_hex(b, -3) >= "F0") & cont(-2) & cont(-1)
+    cut1 = (n >= 1) & head(1) & _byte_hex(b, -1).between("C2", "F4")
+    cut2 = (n >= 2) & head(2) & _byte_hex(b, -2).between("E0", "F4") & cont(-1)
+    cut3 = (n >= 3) & head(3) & _byte_hex(b, -3).between("F0", "F4") & cont(-2) & cont(-1)
     return _valid_utf8(b) | cut1 | cut2 | cut3
 
 
@@ -84,7 +84,7 @@ def head_encoding(lines: DataFrame, head_bytes: int = HEAD_BYTES, buckets: DataF
         F.col("start") < head_bytes
     )
     room = F.lit(head_bytes) - F.col("start")
-    valid = F.when(room >= F.length("raw"), _valid_utf8(F.col("raw"))).otherwise(
+    valid = F.when(room > F.length("raw"), _valid_utf8(F.col("raw"))).otherwise(
         _valid_utf8_allowing_cut(F.substring(F.col("raw"), F.lit(1), room.cast("int")))
     )
     return head.groupBy("file_id").agg(

@@ -182,7 +182,7 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if len(buffer) >= BATCH_ROWS:
                         yield flush()
             except Exception as exc:  # a bad file is reported and skipped
-                buffer.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                buffer.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
     if buffer:
         yield flush()
 
