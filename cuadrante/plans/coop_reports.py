@@ -21,7 +21,7 @@ from cuadrante.functions import dates, numbers
 from cuadrante.functions.text import compact_key, empty_to_null
 from cuadrante.session import fresh_folder
 from cuadrante.sinks.append import append_new_rows
-from cuadrante.sources import grid
+from cuadrante.sources import grid, landed
 
 MUT_TABLE = "mutualistas_colocaciones"
 SEGMENT_TABLE = "mutualistas_colocaciones_sectores"
@@ -167,7 +167,7 @@ def report_workbooks(spark: SparkSession, root: str, layout: ReportLayout) -> Da
     if layout.min_year is not None:
         folder_year = F.regexp_extract(name, r"(?:^|/)(\d{4})/[^/]*$", 1)
         files = files & ((folder_year == "") | (folder_year.cast("int") >= layout.min_year))
-    g = grid.sheets(spark, root, files)
+    g = grid.sheets(spark, root, files, source=landed.REPORTS)
     mut = F.col("name").rlike("(?i)mut")
     whole, per_segment = layout.tables
     return g.withColumn(
@@ -311,6 +311,6 @@ def coop_cards(spark: SparkSession, root: str) -> DataFrame:
     files = F.col("path").contains("/mutualistas/") & F.lower(F.col("path")).contains("tarjeta") & F.lower(
         name
     ).rlike(r"\.xls[xm]$")
-    g = grid.sheets(spark, root, files)
+    g = grid.sheets(spark, root, files, source=landed.REPORTS)
     target = fresh_folder(spark, "mutualistas_colocaciones_tarjetas")
     return append_new_rows(spark, card_rows(g), target, CARDS_SCHEMA, partition_by=["tabla"])

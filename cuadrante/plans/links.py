@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cuadrante.functions.text import file_name
 from cuadrante.sources import landed
 
+# A year from 1990 on that is no part of a longer number.
+YEAR = r"(?<!\d)(199\d|20\d\d)(?!\d)"
 LINK_EXTENSIONS = r"(?i)\.(xlsx|zip)$"
 EXCLUDED_NAME_PART = "_anterior"
 
@@ -42,9 +44,34 @@ def download_links(pages: DataFrame) -> DataFrame:
         absolute_url(href, F.col("page_url")).alias("url"), name.alias("file_name")
     )
     distinct = kept.groupBy("url").agg(F.first("file_name").alias("file_name"))
-    yr = F.regexp_extract(F.col("file_name"), r"(?<!\d)(199\d|20\d\d)(?!\d)", 1)
+    yr = F.regexp_extract(F.col("file_name"), YEAR, 1)
     return distinct.select("url", "file_name", F.when(yr != "", yr.cast("int")).alias("anio"))
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
     return download_links(landed.read_table(spark, root, "portal_pages"))
+
+
+def newest_editions(links: DataFrame) -> DataFrame:
+    """``publicacion, anio, periodo, file_name, url``: the newest dated link of each publication.
+
+    A publication is the file name before its year; the first number after the year orders the
+    editions within it. Of equal editions the alphabetically first url is taken.
+    """
+    stem = F.regexp_replace("file_name", r"\.[^.]*$", "")
+    before, after = (F.regexp_extract(stem, rf"^(.*?){YEAR}(.*)$", k) for k in (1, 3))
+    dated = links.filter(F.col("anio").isNotNull()).select(
+        F.regexp_replace(F.lower(before), r"[_\-\s]+$", "").alias("publicacion"),
+        "anio",
+        F.regexp_extract(after, r"\d+", 0).try_cast("int").alias("periodo"),
+        "file_name",
+        "url",
+    )
+    newest = F.struct(-F.col("anio"), -F.coalesce("periodo", F.lit(-1)), "url")
+    link = F.min_by(F.struct("anio", "periodo", "file_name", "url"), newest)
+    return dated.groupBy("publicacion").agg(link.alias("link")).select("publicacion", "link.*")
+
+
+def latest_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The file to download of every publication that the publisher's pages link."""
+    return newest_editions(extract_links(spark, root))

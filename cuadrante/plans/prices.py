@@ -10,20 +10,24 @@ body is unpivoted with native array functions, so no sheet is ever collected to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from cuadrante.functions import numbers
 from cuadrante.functions.numbers import plain
 from cuadrante.functions.periods import first_day, month_dash_yy
-from cuadrante.functions.text import strip, title_if_upper
+from cuadrante.functions.text import file_name, strip, title_if_upper
 from cuadrante.operators.precedence import keep_first_source
 from cuadrante.session import fresh_folder
 from cuadrante.sinks.append import append_new_rows
-from cuadrante.sources import grid
+from cuadrante.sources import grid, landed
 
 PRICES_PATH = "/inflacion/"
 HISTORY_SHEET = "VARIACION MENSUAL"
+ANNUAL_HISTORY_FILE, ANNUAL_SHEET = "SERIE HISTORICA IPC", "VARIACIÓN ANUAL"
 HEADER_ROW = 4
 HISTORY_FIRST_ROW = 6
 # Regional sheets that are not regions: the contents sheet and three city series.
@@ -67,10 +71,13 @@ def _header_cells(g: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(g: DataFrame) -> DataFrame:
-    """Twelve rows per year row of each history sheet, month by position, NULL changes kept."""
+def history_rows(g: DataFrame, year: Callable = whole_number, name: Callable = strip) -> DataFrame:
+    """Twelve rows per year row of each history sheet, month by position, NULL changes kept.
+
+    ``year`` reads the year cell's text and ``name`` a month's header text.
+    """
     body = g.filter(F.col("row_idx") >= HISTORY_FIRST_ROW).select(
-        *grid.SHEET, "load_order", whole_number(grid.text(0)).alias("anio"), "cells"
+        *grid.SHEET, "load_order", year(grid.text(0)).alias("anio"), "cells"
     ).filter(F.col("anio").isNotNull())
     joined = body.join(_header_cells(g), grid.SHEET, "left")
     months = joined.select(
@@ -81,7 +88,7 @@ def history_rows(g: DataFrame) -> DataFrame:
                 F.sequence(F.lit(1), F.lit(12)),
                 lambda m: F.struct(
                     m.alias("mes"),
-                    strip(F.get(F.col("header"), m)["text"]).alias("label"),
+                    name(F.get(F.col("header"), m)["text"]).alias("label"),
                     grid.numeric_value(F.get(F.col("cells"), m)).alias("variacion"),
                 ),
             )
@@ -110,6 +117,27 @@ def cpi_history(spark: SparkSession, root: str) -> DataFrame:
     return append_new_rows(spark, history_rows(g), target, HISTORY_SCHEMA)
 
 
+def first_capital(c: Column) -> Column:
+    """Trimmed text with its first letter in upper case and the rest in lower case."""
+    t = strip(c)
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t))))
+
+
+def load_annual_history(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Append the annual changes of each history workbook's first annual sheet to ``target``."""
+    name = file_name(F.coalesce(F.col("member"), F.col("path")))
+    files = F.col("path").contains(PRICES_PATH) & name.startswith(ANNUAL_HISTORY_FILE)
+    g = grid.sheets(spark, root, files, F.col("sheet").contains(ANNUAL_SHEET), landed.REPORTS)
+    first = g.groupBy("file_id").agg(F.min("sheet_idx").alias("sheet_idx"))
+    rows = history_rows(g.join(first, grid.SHEET, "left_semi"), numbers.year, first_capital)
+    return append_new_rows(spark, rows, target, HISTORY_SCHEMA)
+
+
+def cpi_annual_history(spark: SparkSession, root: str) -> DataFrame:
+    """Annual consumer-price change per month with the yearly average, loaded into a fresh table."""
+    return load_annual_history(spark, root, fresh_folder(spark, "inflacion_ecuador_variacion_anual"))
+
+
 def regional_sheet(sheet: Column) -> Column:
     """Sheets named ``N. …`` that are a region, not the contents or a skipped city."""
     low = F.lower(sheet)
@@ -327,7 +355,7 @@ def cpi_indicators(spark: SparkSession, root: str) -> DataFrame:
     files = F.col("path").contains(PRICES_PATH) & F.lower(F.coalesce(F.col("member"), F.col("path"))).rlike(
         r"ipc_indicadores_descriptivos[^/]*$"
     )
-    g = grid.sheets(spark, root, files)
+    g = grid.sheets(spark, root, files, source=landed.REPORTS)
     target = fresh_folder(spark, "inflacion_ecuador_indicadores_variacion")
     return append_new_rows(spark, indicator_rows(g), target, INDICATORS_SCHEMA, partition_by=["tabla"])
 
@@ -362,6 +390,6 @@ def cpi_contributions(spark: SparkSession, root: str) -> DataFrame:
     files = F.col("path").contains(PRICES_PATH) & F.lower(F.coalesce(F.col("member"), F.col("path"))).rlike(
         r"ipc_incid_nac_div[^/]*$"
     )
-    g = grid.sheets(spark, root, files)
+    g = grid.sheets(spark, root, files, source=landed.REPORTS)
     target = fresh_folder(spark, "inflacion_ecuador_series_incidencias")
     return append_new_rows(spark, contribution_rows(g), target, CONTRIBUTIONS_SCHEMA, partition_by=["tabla"])

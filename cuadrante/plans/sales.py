@@ -1,7 +1,6 @@
 """Sales by economic activity from stored OLAP cell sets, described from the industry-code sheet.
 
-The code dimension is a fixed-size classification sheet (a few thousand codes), so it is broadcast
-to the fact rows. Cell sets are parsed with ``from_json`` and flattened with ``posexplode``; the year
+The fact rows are joined to the code dimension by code; Spark broadcasts it where its size allows. Cell sets are parsed with ``from_json`` and flattened with ``posexplode``; the year
 a row inherits from the row above is carried down within its own response.
 """
 
@@ -99,7 +98,7 @@ def sales_rows(responses: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("code").alias("codigo_ciiu"), F.col("description").alias("descripcion"),
         F.col("level").alias("nivel_ciiu"),
     )
-    return first.join(F.broadcast(dim), "codigo_ciiu", "left").select(*SALES_SCHEMA.fieldNames())
+    return first.join(dim, "codigo_ciiu", "left").select(*SALES_SCHEMA.fieldNames())
 
 
 def load_sales_by_activity(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -114,3 +113,21 @@ def load_sales_by_activity(spark: SparkSession, root: str, target: str) -> DataF
 
 def sales_by_activity(spark: SparkSession, root: str) -> DataFrame:
     return load_sales_by_activity(spark, root, fresh_folder(spark, "ventas"))
+
+
+# The six sales measures, one column each.
+MEASURES = ["ingresos_101", "vnl12_101", "vnl0_101", "exportaciones_104", "dependencia_103", "honorarios_103"]
+
+
+def measures_by_year_activity(rows: DataFrame) -> DataFrame:
+    """One row per year and activity code with the total of every measure, where any has a value."""
+    totals = [F.sum(F.when(F.col("tabla") == m, F.col("valor"))).alias(m) for m in MEASURES]
+    wide = rows.groupBy("anio", "codigo_ciiu").agg(F.max("descripcion").alias("descripcion"), *totals)
+    return wide.filter(F.coalesce(*MEASURES).isNotNull())
+
+
+def sales_by_year_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The six sales measures side by side, per year and activity code."""
+    return measures_by_year_activity(
+        sales_rows(landed.read_table(spark, root, "cube_responses"), landed.read_table(spark, root, "activity_codes"))
+    )

@@ -18,15 +18,21 @@ from cuadrante.sources import landed
 SHEET = ["file_id", "sheet_idx"]
 
 
-def sheets(spark: SparkSession, root: str, files_condition: Column, sheet_condition: Column | None = None) -> DataFrame:
+def sheets(
+    spark: SparkSession,
+    root: str,
+    files_condition: Column,
+    sheet_condition: Column | None = None,
+    source: landed.Collection = landed.PUBLICATIONS,
+) -> DataFrame:
     """Grid rows of the selected files and sheets, with ``path, name, edition, load_order``.
 
     A feed reads its grid several times (layout discovery, header binding, body), so the selected
     rows are written once to the shared folder and every later step reads that slice, not the whole
     grid table again. Conditions on ``sheet`` reach the scan as pushed filters.
     """
-    files = landed.select_files(landed.files(spark, root), files_condition)
-    grid = landed.read_table(spark, root, "sheet_rows")
+    files = landed.select_files(landed.files(spark, root, source), files_condition)
+    grid = landed.read_table(spark, root, source.rows)
     if sheet_condition is not None:
         grid = grid.filter(sheet_condition)
     selected = grid.join(files.select("file_id", "path", "name", "edition", "load_order"), "file_id")

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadrante.functions.text import file_name
 
+
+class Collection(NamedTuple):
+    """The tables of one collection of publications: file inventory, text lines and sheet rows."""
+
+    files: str
+    lines: str
+    rows: str
+
+
+PUBLICATIONS = Collection("landed_files", "file_lines", "sheet_rows")
+REPORTS = Collection("report_files", "report_lines", "report_rows")
+
 LANDED_TABLES = (
     "landed_files",
     "file_lines",
@@ -16,6 +30,7 @@ LANDED_TABLES = (
     "activity_codes",
     "portal_pages",
     "remote_listing",
+    *REPORTS,
 )
 
 
@@ -24,9 +39,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def files(spark: SparkSession, root: str) -> DataFrame:
+def files(spark: SparkSession, root: str, source: Collection = PUBLICATIONS) -> DataFrame:
     """The inventory of landed files and archive members."""
-    return read_table(spark, root, "landed_files")
+    return read_table(spark, root, source.files)
+
+
+def text_files(spark: SparkSession, root: str, source: Collection = PUBLICATIONS) -> tuple[DataFrame, DataFrame]:
+    """The inventory of a collection and the lines of its text files."""
+    return files(spark, root, source), read_table(spark, root, source.lines)
 
 
 def edition_order(prefix: str = "") -> Column:

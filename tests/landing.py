@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cuadrante.sources import landed
+
 FILES_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -52,7 +54,7 @@ def cell(value):
 
 
 class Landing:
-    """Collects workbooks (file, sheets of rows) and writes ``landed_files`` and ``sheet_rows``."""
+    """Collects workbooks (file, sheets of rows) and writes the tables of a collection."""
 
     def __init__(self):
         self.files = []
@@ -68,8 +70,8 @@ class Landing:
                 self.rows.append((file_id, sheet, sheet_idx, row_idx, [cell(v) for v in values]))
         return self
 
-    def write(self, spark) -> str:
+    def write(self, spark, source: landed.Collection = landed.PUBLICATIONS) -> str:
         root = tempfile.mkdtemp(prefix="landing-")
-        spark.createDataFrame(self.files, FILES_SCHEMA).write.parquet(f"{root}/landed_files.parquet")
-        spark.createDataFrame(self.rows, SHEET_ROWS_SCHEMA).write.parquet(f"{root}/sheet_rows.parquet")
+        spark.createDataFrame(self.files, FILES_SCHEMA).write.parquet(f"{root}/{source.files}.parquet")
+        spark.createDataFrame(self.rows, SHEET_ROWS_SCHEMA).write.parquet(f"{root}/{source.rows}.parquet")
         return root

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cuadrante.plans import coop
+from cuadrante.sources import landed
 
 from .landing import FILES_SCHEMA
 
@@ -39,8 +40,8 @@ def test_both_generations_land_in_one_table(spark):
         (2, n, t.encode("latin-1")) for n, t in enumerate(new)
     ]
     root = tempfile.mkdtemp(prefix="landing-")
-    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{root}/landed_files.parquet")
-    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{root}/file_lines.parquet")
+    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{root}/report_files.parquet")
+    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{root}/report_lines.parquet")
     out = coop.coop_credit_volume_detail(spark, root)
     got = sorted(
         (r["anio"], r["fecha_corte"], r["tipo_operacion"], r["tipo_credito_espec"], r["nro_sujetos_credito"],
@@ -69,8 +70,8 @@ def test_deposit_detail_skips_old_year_folders(spark):
     ]
     lines = [(fid, n, t.encode("utf-8")) for fid, (_, rows) in members.items() for n, t in enumerate(rows)]
     root = tempfile.mkdtemp(prefix="landing-")
-    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{root}/landed_files.parquet")
-    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{root}/file_lines.parquet")
+    spark.createDataFrame(files, FILES_SCHEMA).write.parquet(f"{root}/report_files.parquet")
+    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{root}/report_lines.parquet")
     got = [tuple(r) for r in coop.coop_deposits_detail(spark, root).select(
         "anio", "tipo_persona", "fecha_corte", "segmento", "nro_cuentas", "saldo_usd", "nro_depositantes").collect()]
     assert got == [(2018, "NATURAL", datetime.date(2018, 12, 31), "SEGMENTO 1", 5, 1000.25, 4)]
@@ -103,7 +104,7 @@ def test_coop_loan_reports_route_by_file_name(spark):
         .workbook(1, "landing/mutualistas/colocaciones_2023/Colocaciones_Mut_2023.xlsx", "2023-03-01", mut)
         .workbook(2, "landing/mutualistas/colocaciones_2023/Colocaciones_S2_2023.xlsx", "2023-03-01", segment)
         .workbook(3, "landing/mutualistas/colocaciones_2023/Colocaciones_total.xlsx", "2023-03-01", segment)
-        .write(spark)
+        .write(spark, landed.REPORTS)
     )
     got = sorted(
         (r["tabla"], r["sector"], r["fecha_corte"], r["cartera_por_vencer"], r["cartera_total"], r["num_operaciones"],
@@ -135,7 +136,7 @@ def test_coop_credit_volume_reports(spark):
         Landing()
         .workbook(1, "landing/mutualistas/volumen_2024/Volumen_Mut_2024.xlsm", "2024-04-10", base)
         .workbook(2, "landing/mutualistas/volumen_2024/Volumen S3.xlsm", "2024-04-10", base)
-        .write(spark)
+        .write(spark, landed.REPORTS)
     )
     got = sorted(
         (r["tabla"], r["sector"], r["fecha_corte"], r["num_ruc"], r["tipo_credito_gral"], r["val_operacion"],
@@ -168,7 +169,7 @@ def test_coop_deposit_reports_iso_dates_and_start_year(spark):
         Landing()
         .workbook(1, "landing/mutualistas/captaciones_2019/2019/Captaciones_Mut.xlsx", "2019-09-01", base)
         .workbook(2, "landing/mutualistas/captaciones_2016/2016/Captaciones_Mut.xlsx", "2016-09-01", base)
-        .write(spark)
+        .write(spark, landed.REPORTS)
     )
     got = sorted(
         (r["tabla"], r["fecha_corte"], r["saldo"], r["num_clientes"], r["tipo_deposito"], r["estado_operacion"])
@@ -192,7 +193,7 @@ def test_coop_cards_route_by_sheet_then_file_name(spark):
         .workbook(1, "landing/mutualistas/tarjetas_2024/Tarjetas_2024.xlsx", "2024-02-01",
                   {"Con forma de pago": with_method, "Sin forma de pago": without})
         .workbook(2, "landing/mutualistas/tarjetas_2024/Tarjetas_sin_2024.xlsx", "2024-02-01", {"Base": without})
-        .write(spark)
+        .write(spark, landed.REPORTS)
     )
     got = sorted(
         (r["tabla"], r["fecha"], r["forma_pago"], r["sexo"], r["num_tarjetas"], r["capital_por_vencer"])

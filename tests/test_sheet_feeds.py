@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from cuadrante.plans import banks, external, loans, monetary, prices
+from cuadrante.sources import landed
 
 from .landing import Landing
 
@@ -207,11 +208,11 @@ def test_labour_profile_fills_categories_and_reads_both_period_kinds(spark, tmp_
     landing = Landing()
     for file_id, (path, _) in files.items():
         landing.workbook(file_id, path, "2021-04-01", {})
-    root = landing.write(spark)
+    root = landing.write(spark, landed.REPORTS)
     lines = [(fid, n, text.encode("latin-1")) for fid, (_, rows) in files.items() for n, text in enumerate(rows)]
     schema = StructType([StructField("file_id", LongType()), StructField("line_no", LongType()),
                          StructField("raw", BinaryType())])
-    spark.createDataFrame(lines, schema).write.parquet(f"{root}/file_lines.parquet")
+    spark.createDataFrame(lines, schema).write.parquet(f"{root}/report_lines.parquet")
     got = _rows(labour.labour_profile(spark, root), "tipo_empleo", "categoria", "subcategoria", "anio",
                 "trimestre_num", "tipo_periodo", "fecha_mensual", "porcentaje")
     assert got == sorted([
@@ -236,7 +237,7 @@ def test_cpi_indicators_read_dated_rows_until_the_first_empty_row(spark):
     }
     annual = {2: ["Mes", "General"], 3: ["d:2024-01-31", 3.5], 4: [None, 1.0], 5: ["d:2024-02-29", 3.6]}
     root = Landing().workbook(1, "landing/inflacion/ipc_indicadores_descriptivos_2024_03.xlsx", "2024-04-01",
-                              {"VARIA.MENSUAL": monthly, "VARIA.ANUAL": annual}).write(spark)
+                              {"VARIA.MENSUAL": monthly, "VARIA.ANUAL": annual}).write(spark, landed.REPORTS)
     got = _rows(prices.cpi_indicators(spark, root), "tabla", "fecha", "general", "no_alimentos", "servicios")
     assert got == [
         ("anual", D(2024, 1, 1), 3.5, None, None),
@@ -256,7 +257,7 @@ def test_cpi_contributions_periods_across_and_first_file(spark):
         Landing()
         .workbook(1, "landing/inflacion/ipc_incid_nac_div_2024_02.xlsx", "2024-03-01", {"INCID. MENSUAL": sheet})
         .workbook(2, "landing/inflacion/ipc_incid_nac_div_2024_03.xlsx", "2024-04-01", {"INCID. MENSUAL": sheet})
-        .write(spark)
+        .write(spark, landed.REPORTS)
     )
     got = _rows(prices.cpi_contributions(spark, root), "tabla", "fecha", "periodo", "cod_ccif", "ponderacion",
                 "incidencia")
@@ -277,7 +278,7 @@ def test_money_supply_binds_by_keywords_and_keeps_last_row_of_month(spark):
         15: [2024, "Enero", 13, 103, 1.8, 303, 2.8],
         16: ["Fuente: banco central"],
     }
-    root = Landing().workbook(1, "landing/monetario/BMS_09022024.xlsx", "2024-02-09", {"IMS1_1": sheet}).write(spark)
+    root = Landing().workbook(1, "landing/monetario/BMS_09022024.xlsx", "2024-02-09", {"IMS1_1": sheet}).write(spark, landed.REPORTS)
     got = _rows(monetary.money_supply(spark, root), "anio", "mes", "especies_monetarias_circulacion",
                 "oferta_monetaria_m1", "multiplicador_m1_bm", "liquidez_total_m2", "multiplicador_m2_bm", "caja_bce")
     assert got == [
