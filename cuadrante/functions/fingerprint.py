@@ -12,8 +12,3 @@ def pipe_sha256(fields: Sequence[str | Column]) -> Column:
     """Lower-case hex SHA-256 of the fields' text joined by ``|``, NULL as empty text, UTF-8."""
     parts = [F.coalesce((F.col(f) if isinstance(f, str) else f).cast("string"), F.lit("")) for f in fields]
     return F.sha2(F.concat_ws("|", *parts), 256)
-
-
-def json_sha256(fields: Sequence[str]) -> Column:
-    """SHA-256 of the fields as a JSON object; NULL fields are kept, so ``''`` differs from NULL."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}), 256)

@@ -51,11 +51,6 @@ def comma_decimal(c: str | Column, strip_percent: bool = True) -> Column:
     return plain(comma_decimal_text(c, strip_percent))
 
 
-def strip_symbols(c: str | Column) -> Column:
-    """Keep only digits, dot and minus, then parse."""
-    return plain(F.regexp_replace(col_(c), r"[^0-9.\-]", ""))
-
-
 def truncate_int(value: Column) -> Column:
     """A double truncated toward zero into an int, NULL when out of range."""
     return value.try_cast("long").try_cast("int")
@@ -66,12 +61,6 @@ def integer_truncate(c: str | Column) -> Column:
     return truncate_int(plain(c))
 
 
-def integer_grouped(c: str | Column) -> Column:
-    """Dots and commas are group marks: ``17.675.512`` is 17675512."""
-    x = F.regexp_replace(strip(col_(c)), r"[.,]", "")
-    return F.when(x.rlike(r"^[+-]?\d+$"), x.try_cast("long"))
-
-
 def year(c: str | Column, low: int = 1900, high: int = 2100) -> Column:
     """A whole number from ``low`` to ``high``, given as a number or as text."""
     v = plain(c)

@@ -64,16 +64,6 @@ def month_from_abbreviation(c: str | Column, allow_sept: bool = True) -> Column:
     return F.try_element_at(_abbr_to_num(), key)
 
 
-def month_from_name_or_abbreviation(c: str | Column, case_sensitive: bool = True) -> Column:
-    """``Enero`` or ``Ene``."""
-    x = strip(col_(c))
-    if case_sensitive:
-        by_abbr = F.try_element_at(_map({a.capitalize(): i + 1 for i, a in enumerate(MONTH_ABBREVIATIONS)}), x)
-    else:
-        by_abbr = month_from_abbreviation(x)
-    return F.coalesce(month_from_name(x, case_sensitive=case_sensitive), by_abbr)
-
-
 def quarter_from_roman(c: str | Column) -> Column:
     """1 to 4 from ``I`` to ``IV``, any case; anything else is NULL."""
     return F.try_element_at(_roman(), F.upper(strip(col_(c))))

@@ -84,13 +84,6 @@ def fold_accents(c: str | Column) -> Column:
     return F.translate(col_(c), _ACCENTS_FROM, _ACCENTS_TO)
 
 
-def match_key(c: str | Column) -> Column:
-    """Accent-folded, upper-case, punctuation other than ``_`` turned into single spaces."""
-    x = F.upper(fold_accents(c))
-    x = F.regexp_replace(x, r"[^A-Z0-9_]+", " ")
-    return strip(x)
-
-
 def compact_key(c: str | Column) -> Column:
     """Accent-folded, upper-case, keeping only A-Z and 0-9."""
     return F.regexp_replace(F.upper(fold_accents(c)), r"[^A-Z0-9]", "")
@@ -130,3 +123,15 @@ def without_outline(c: Column) -> Column:
     before, last = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), F.element_at(parts, -1)
     plain = F.forall(before, lambda p: p.rlike(r"^\d+$") | p.rlike("^[A-Za-z]$")) & last.rlike(r"^\d*$")
     return F.when((F.size(parts) > 1) & plain, strip(F.substr(c, F.length(mark) + 1))).otherwise(c)
+
+
+def without_outline_sql(text: str) -> str:
+    """DuckDB SQL for what ``without_outline`` gives for the SQL expression ``text``."""
+    mark = f"split_part(regexp_replace({text}, '\\s', ' '), ' ', 1)"
+    parts = f"string_split({mark}, '.')"
+    inner = f"len(list_filter({parts}[:-2], lambda p: not regexp_full_match(p, '[0-9]+|[A-Za-z]'))) = 0"
+    last = f"regexp_full_match({parts}[-1], '[0-9]*')"
+    return (
+        f"case when len({mark}) < len({text}) and len({parts}) > 1 and {inner} and {last} "
+        f"then trim(substr({text}, len({mark}) + 1)) else {text} end"
+    )

@@ -33,7 +33,9 @@ def keep_first_source(
     ``small_keys`` broadcasts the per-key table; pass it only when the number of keys has a proven
     bound (periods, for example).
     """
-    first = df.groupBy(*keys).agg(F.min(order).alias("__first"))
+    # Few sources hold a key, so rows shrink to (key, source) by hashing before any source is compared.
+    held = df.select(*keys, F.col(order).alias("__order")).distinct()
+    first = held.groupBy(*keys).agg(F.min("__order").alias("__first"))
     if small_keys:
         first = F.broadcast(first)
     joined = null_safe_join(df, first, keys)

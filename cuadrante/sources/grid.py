@@ -58,11 +58,6 @@ def label(i: int | Column, cells: str = "cells") -> Column:
     return F.when(t != "", t)
 
 
-def number_cell(c: Column) -> Column:
-    """A cell's value when it is a number cell, else NULL."""
-    return F.when(c["kind"] == "number", plain(c["text"]))
-
-
 def numeric_value(c: Column) -> Column:
     """A cell's value when it is a number cell or text holding a plain number, else NULL."""
     return plain(c["text"])

@@ -1,10 +1,9 @@
 """Delimited text files stored as one row per line of raw bytes.
 
 Sniffing reads only the head of each file: the first line for the byte-order mark and delimiter, and
-the first 4,096 bytes for the encoding. Finding those bytes never sorts a whole file: line numbers are
-first grouped into fixed buckets, byte counts per bucket locate the buckets that hold the head, and
-only those few lines are ordered. A file that holds a large share of all lines therefore costs no
-more to sniff than a small one.
+the first 4,096 bytes for the encoding. Every line takes one byte at least, its line feed, so those
+bytes lie in the first 4,096 lines. The scan keeps only these, by line number, before anything is
+shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -46,49 +45,27 @@ def _valid_utf8_allowing_cut(b: Column) -> Column:
     return _valid_utf8(b) | cut1 | cut2 | cut3
 
 
-def _sized(lines: DataFrame, head_bytes: int) -> DataFrame:
-    return lines.select(
-        "file_id", "line_no", "raw",
-        (F.length("raw") + 1).alias("nbytes"),
-        F.floor(F.col("line_no") / head_bytes).alias("bucket"),
-    )
-
-
-def line_buckets(lines: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
-    """``file_id, bucket, bytes, first``: bytes per bucket of line numbers and the bucket's first line.
-
-    One aggregate over the lines, combined map-side; it gives both the byte offsets that locate a
-    file's head and, from its lowest bucket, the file's first line.
-    """
-    return _sized(lines, head_bytes).groupBy("file_id", "bucket").agg(
-        F.sum("nbytes").alias("bytes"),
-        F.min_by(F.struct("line_no", "raw"), "line_no").alias("first"),
-    )
-
+def file_heads(lines: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """``file_id, first_line, head, encoding``: the first line of each file, and UTF-8 or Latin-1.
 
-def head_encoding(lines: DataFrame, head_bytes: int = HEAD_BYTES, buckets: DataFrame | None = None) -> DataFrame:
-    """``file_id, encoding``: UTF-8 when the first ``head_bytes`` bytes decode, else Latin-1.
-
-    The bytes of a file are its lines in ``line_no`` order, each followed by a line feed.
+    A file is UTF-8 when its first ``head_bytes`` bytes decode. Its bytes are its lines in ``line_no``
+    order, each followed by a line feed.
     """
-    per_bucket = buckets if buckets is not None else line_buckets(lines, head_bytes)
-    before = Window.partitionBy("file_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (
-        per_bucket.withColumn("before", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
-        .filter(F.col("before") < head_bytes)
-        .select("file_id", "bucket")
-    )
-    head = _sized(lines, head_bytes).join(needed, ["file_id", "bucket"], "left_semi")
     preceding = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    head = head.withColumn("start", F.coalesce(F.sum("nbytes").over(preceding), F.lit(0))).filter(
-        F.col("start") < head_bytes
+    head = (
+        lines.filter(F.col("line_no") <= head_bytes)
+        .select("file_id", "line_no", "raw")
+        .withColumn("start", F.coalesce(F.sum(F.length("raw") + 1).over(preceding), F.lit(0)))
+        .filter(F.col("start") < head_bytes)
     )
     room = F.lit(head_bytes) - F.col("start")
     valid = F.when(room > F.length("raw"), _valid_utf8(F.col("raw"))).otherwise(
         _valid_utf8_allowing_cut(F.substring(F.col("raw"), F.lit(1), room.cast("int")))
     )
     return head.groupBy("file_id").agg(
-        F.when(F.bool_and(valid), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding")
+        F.min("line_no").alias("first_line"),
+        F.min_by("raw", "line_no").alias("head"),
+        F.when(F.bool_and(valid), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
     )
 
 
@@ -112,12 +89,7 @@ def sniff_dialects(lines: DataFrame, delimiters: Sequence[str] = DELIMITERS) ->
     The delimiter is the candidate occurring most often in the first line (without the mark); ties,
     including none found, go to the earlier candidate.
     """
-    buckets = line_buckets(lines)
-    first = buckets.groupBy("file_id").agg(F.min_by("first", "bucket").alias("f")).select(
-        "file_id", F.col("f.line_no").alias("first_line"), F.col("f.raw").alias("head")
-    )
-    enc = head_encoding(lines, buckets=buckets)
-    d = first.join(enc, "file_id")
+    d = file_heads(lines)
     has_bom = F.hex(F.substring(F.col("head"), 1, 3)) == "EFBBBF"
     body = F.when(has_bom, F.expr("substring(head, 4)")).otherwise(F.col("head"))
     text = decode_with(body, F.col("encoding"))
@@ -179,17 +151,6 @@ def split_fields(text: Column, delimiter: Column, delimiters: Sequence[str] = DE
     return F.transform(out, unquote)
 
 
-def plain_split(text: Column, delimiter: Column, delimiters: Sequence[str] = DELIMITERS) -> Column:
-    """Fields split on every delimiter, quotes not honoured (for headers and report lines)."""
-    def split(sep: str) -> Column:
-        return F.split(text, "\\|" if sep == "|" else sep, -1)
-
-    out = split(delimiters[-1])
-    for sep in reversed(delimiters[:-1]):
-        out = F.when(delimiter == sep, split(sep)).otherwise(out)
-    return out
-
-
 def header_positions(header: Column, names: dict[str, str | Sequence[str]], normalise) -> Column:
     """A struct of 0-based positions (-1 when absent) of target names in a header array.
 
