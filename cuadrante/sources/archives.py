@@ -7,7 +7,8 @@ the flattened member name) and a minimum year for inner archives choose what is
 
 Member lines stream out of the archive in bounded Arrow batches, so a large member is never held in
 memory whole; the line table has the ``file_lines`` layout and feeds the delimited-text readers.
-A file that is not a readable archive gives one row with ``error`` set.
+A file that is not a readable archive gives one row with ``error`` set, and so does a damaged member;
+the other members are read all the same.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from cuadrante.session import ship_with_tasks
 
 BATCH_ROWS = 8192
-# Inner archives up to this size are read into memory; larger ones are read through a seekable stream.
-INNER_IN_MEMORY = 256 * 1024 * 1024
 INNER_YEAR = re.compile(r"(?:^|/)(\d{4})\.zip$", re.IGNORECASE)
 
 MEMBERS_SCHEMA = StructType(
@@ -54,8 +53,26 @@ def _arrow(schema: StructType) -> pa.Schema:
     return pa.schema([(f.name, types[str(f.dataType)]) for f in schema.fields])
 
 
+def _said(problem: Exception) -> str:
+    return f"{type(problem).__name__}: {problem}"
+
+
+def _damage(opener) -> str | None:
+    """Why a member cannot be read to its end; None if it can. Checked first, so no half member gets through."""
+    try:
+        with opener() as stream:
+            while stream.read(1 << 20):
+                pass
+    except Exception as exc:
+        return _said(exc)
+    return None
+
+
 def _members(z: zipfile.ZipFile, pattern, min_year):
-    """``(flattened name, inner archive name or None, opener, size)`` for each chosen member."""
+    """``(flattened name, inner archive name or None, opener, size, error)`` for each chosen member.
+
+    An inner archive that cannot be opened is one member with ``error`` set.
+    """
     for info in z.infolist():
         if info.is_dir():
             continue
@@ -63,17 +80,20 @@ def _members(z: zipfile.ZipFile, pattern, min_year):
         if inner:
             if min_year is not None and int(inner.group(1)) < min_year:
                 continue
-            source = io.BytesIO(z.read(info)) if info.file_size <= INNER_IN_MEMORY else z.open(info)
-            nested = zipfile.ZipFile(source)
+            try:
+                nested = zipfile.ZipFile(z.open(info))
+            except Exception as exc:
+                yield info.filename, None, None, info.file_size, _said(exc)
+                continue
             for sub in nested.infolist():
                 name = f"{inner.group(1)}/{sub.filename.rsplit('/', 1)[-1]}"
                 if sub.is_dir() or (pattern and not pattern.search(name)):
                     continue
-                yield name, info.filename, (lambda n=nested, s=sub: n.open(s)), sub.file_size
+                yield name, info.filename, (lambda n=nested, s=sub: n.open(s)), sub.file_size, None
             continue
         if pattern and not pattern.search(info.filename):
             continue
-        yield info.filename, None, (lambda i=info: z.open(i)), info.file_size
+        yield info.filename, None, (lambda i=info: z.open(i)), info.file_size, None
 
 
 def _batches(batches, schema: StructType, rows_of) -> Iterator[pa.RecordBatch]:
@@ -95,7 +115,7 @@ def _batches(batches, schema: StructType, rows_of) -> Iterator[pa.RecordBatch]:
                         if len(buffer) >= BATCH_ROWS:
                             yield flush()
             except Exception as exc:  # a bad archive is reported and skipped
-                buffer.append((path, *([None] * (width - 2)), f"{type(exc).__name__}: {exc}"))
+                buffer.append((path, *([None] * (width - 2)), _said(exc)))
     if buffer:
         yield flush()
 
@@ -105,8 +125,8 @@ def list_members(files: DataFrame, member_pattern: str | None = None, min_year:
     pattern = re.compile(member_pattern) if member_pattern else None
 
     def rows_of(path, z):
-        for name, inner, _, size in _members(z, pattern, min_year):
-            yield (path, name, inner, size, None)
+        for name, inner, _, size, problem in _members(z, pattern, min_year):
+            yield (path, name, inner, size, problem)
 
     return files.select("path", "content").mapInArrow(
         lambda it: _batches(it, MEMBERS_SCHEMA, rows_of), MEMBERS_SCHEMA
@@ -118,7 +138,11 @@ def member_lines(files: DataFrame, member_pattern: str | None = None, min_year:
     pattern = re.compile(member_pattern) if member_pattern else None
 
     def rows_of(path, z):
-        for name, _, opener, _ in _members(z, pattern, min_year):
+        for name, _, opener, _, problem in _members(z, pattern, min_year):
+            problem = problem or _damage(opener)
+            if problem:
+                yield (path, name, None, None, problem)
+                continue
             with opener() as stream:
                 for n, line in enumerate(stream):
                     yield (path, name, n, line[:-2] if line.endswith(b"\r\n") else line.rstrip(b"\n"), None)
@@ -129,7 +153,7 @@ def member_lines(files: DataFrame, member_pattern: str | None = None, min_year:
 
 
 def archive_problems(scanned: DataFrame) -> DataFrame:
-    """``path, error`` for each archive that could not be read."""
+    """``path, error`` for each archive or member that could not be read."""
     return scanned.filter(F.col("error").isNotNull()).select("path", "error")
 
 

@@ -177,6 +177,8 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
+                for _ in _rows_of(path, content):  # read to the end first: a broken workbook gives no rows
+                    pass
                 for row in _rows_of(path, content):
                     buffer.append(row)
                     if len(buffer) >= BATCH_ROWS:
