@@ -171,7 +171,9 @@ def group(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5)
     )
     # Two classes outside the main group meet from both sides; one side is enough.
     pairs = outside.join(now.withColumnRenamed("class", "b").join(main, "value"), "value")
-    pairs = met(pairs.where("root <> other AND (a < b OR root = main)"))
+    pairs = pairs.where("root <> other AND (a < b OR root = main)")
+    # Which of two classes is outside differs from list to list, so each pair is put in one order to be counted.
+    pairs = met(pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}))
     pairs = materialize(likely(pairs, classes), "pairs")
     more = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id", "left_anti")
     if not more.isEmpty():
