@@ -52,7 +52,8 @@ def sample_per_label(df: DataFrame, label: str, text: str, rows: int) -> DataFra
     df = df.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).alias("label")
     )
-    shares = [(r["label"], min(1.0, rows / r["count"])) for r in df.groupBy("label").count().collect()]
+    different = df.select("label", F.xxhash64("text")).distinct().groupBy("label").count()
+    shares = [(r["label"], min(1.0, rows / r["count"])) for r in different.collect()]
     share: Column = F.lit(0.0)
     for value, part in shares:
         share = F.when(F.col("label") == value, part).otherwise(share)
