@@ -3,7 +3,7 @@
 Sniffing reads only the head of each file: the first line for the byte-order mark and delimiter, and
 the first 4,096 bytes for the encoding. Every line takes one byte at least, its line feed, so those
 bytes lie in the first 4,096 lines. The scan keeps only these, by line number, before anything is
-shuffled or sorted.
+shuffled or sorted. Where line numbers have gaps, later lines are looked at too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadrante.session import materialize
+
 HEAD_BYTES = 4096
 DELIMITERS = ("\t", "|", ";")
 UTF8 = "UTF-8"
@@ -45,19 +47,40 @@ def _valid_utf8_allowing_cut(b: Column) -> Column:
     return _valid_utf8(b) | cut1 | cut2 | cut3
 
 
+def _starting_within(lines: DataFrame, head_bytes: int, *group: str) -> DataFrame:
+    """The lines with ``start``, the bytes before them in their group, where that is under ``head_bytes``."""
+    preceding = Window.partitionBy(*group).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("raw") + 1).over(preceding), F.lit(0))
+    return lines.withColumn("start", start).filter(F.col("start") < head_bytes)
+
+
+def _numbered_beyond(lines: DataFrame, head_bytes: int) -> DataFrame | None:
+    """Later lines that may lie in the head of a file whose line numbers have gaps; None without such files.
+
+    Each part of the scan gives the head of its own lines, so no task sorts a whole file.
+    """
+    early = F.col("line_no") <= head_bytes
+    held = lines.groupBy("file_id").agg(
+        F.count_distinct(F.when(early, F.col("line_no"))).alias("early"), F.max("line_no").alias("last")
+    )
+    gaps = materialize(held.filter((F.col("early") < head_bytes) & (F.col("last") > head_bytes)).select("file_id"), "gaps")
+    if gaps.isEmpty():
+        return None
+    later = lines.filter(~early).select("file_id", "line_no", "raw", F.spark_partition_id().alias("part"))
+    return _starting_within(later.join(gaps, "file_id"), head_bytes, "file_id", "part").drop("part", "start")
+
+
 def file_heads(lines: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """``file_id, first_line, head, encoding``: the first line of each file, and UTF-8 or Latin-1.
 
     A file is UTF-8 when its first ``head_bytes`` bytes decode. Its bytes are its lines in ``line_no``
     order, each followed by a line feed.
     """
-    preceding = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    head = (
-        lines.filter(F.col("line_no") <= head_bytes)
-        .select("file_id", "line_no", "raw")
-        .withColumn("start", F.coalesce(F.sum(F.length("raw") + 1).over(preceding), F.lit(0)))
-        .filter(F.col("start") < head_bytes)
-    )
+    head = lines.filter(F.col("line_no") <= head_bytes).select("file_id", "line_no", "raw")
+    beyond = _numbered_beyond(lines, head_bytes)
+    if beyond is not None:
+        head = head.unionByName(beyond)
+    head = _starting_within(head, head_bytes, "file_id")
     room = F.lit(head_bytes) - F.col("start")
     valid = F.when(room > F.length("raw"), _valid_utf8(F.col("raw"))).otherwise(
         _valid_utf8_allowing_cut(F.substring(F.col("raw"), F.lit(1), room.cast("int")))

@@ -149,3 +149,18 @@ def test_encoding_allows_a_character_cut_at_the_sample_end(spark):
     assert d.encoding == "UTF-8"
     broken = [(9, 0, head.encode()), (9, 1, b"\xf1" + filler.encode())]
     assert sniff_dialects(spark.createDataFrame(broken, LINE_SCHEMA)).first().encoding == "ISO-8859-1"
+
+
+def test_dialects_of_files_whose_line_numbers_have_gaps(spark):
+    head, plain = b"A;B;C", b"1;2;3"
+    cut = "ñ".encode("latin-1")
+    lines = [(1, 9000, head), (1, 20000, plain)]
+    lines += [(2, 0, head), (2, 70000, cut), (2, 80000, plain)]
+    # The byte that is no UTF-8 stands behind the first 4,096 bytes.
+    lines += [(3, 5000 * i, b"x" * 99) for i in range(60)] + [(3, 5000 * 60, cut)]
+    lines += [(4, i, b"") for i in range(5000)] + [(4, 5000, cut)]
+    rows = sniff_dialects(spark.createDataFrame(lines, LINE_SCHEMA).repartition(5)).collect()
+    assert {r.file_id: (r.first_line, r.encoding) for r in rows} == {
+        1: (9000, "UTF-8"), 2: (0, "ISO-8859-1"), 3: (0, "UTF-8"), 4: (0, "UTF-8"),
+    }
+    assert {r.file_id: r.header_fields for r in rows if r.file_id < 3} == {1: 3, 2: 3}
