@@ -27,10 +27,23 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage.
+
+    A text of the benchmark too short for a full passage, such as a one-word answer, stands in many
+    clean documents. It counts only together with another short text of the same item, such as its
+    question.
+    """
     into = free_name(docs, "leaks")
-    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    return decontaminate.find_passages(docs, benchmark, into=into).where(F.col(f"{into}.n_hit") == 0).drop(into)
+    words = F.regexp_extract_all("text", F.lit(decontaminate.WORD.pattern), F.lit(0))
+    # Short texts are told apart by a digest of 32 characters, the item's id behind it; all others have no name.
+    short = F.concat(F.md5(F.lower(F.array_join(words, " "))), F.coalesce(F.col("item_id").cast("string"), F.lit("")))
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet").select(
+        F.when(F.size(words) < decontaminate.LENGTH, short).otherwise("").alias("item_id"), "text"
+    )
+    found = F.col(f"{into}.items")
+    ids = F.transform(F.filter(found, lambda name: name != ""), lambda name: F.substring(name, 33, 1 << 30))
+    leaked = F.array_contains(found, "") | (F.size(ids) > F.size(F.array_distinct(ids)))
+    return decontaminate.find_passages(docs, benchmark, into=into).where(~leaked).drop(into)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
