@@ -1,4 +1,4 @@
-"""Removing long strings that occur more than once, by distributed difference-cover suffix sorting.
+"""Removing long strings that occur more than once, found through a difference cover of their positions.
 
 Positions are cut into symbols of 16 bytes, and two of three symbol classes are sampled. Sampled
 positions are named by their triples of symbols, and the names again by triples of names, until a
@@ -6,7 +6,7 @@ name stands for hundreds of bytes. For any two positions a shift of at most two
 into the sample, so comparing a few bytes and one name tells whether two suffixes share their first
 400 bytes. Names that occur once are dropped at each level.
 
-Only windows that can repeat are sorted at all: equal windows have equal smallest hashes, so a window
+Only windows that can repeat are named at all: equal windows have equal smallest hashes, so a window
 whose smallest hash occurs once in the whole table is out.
 """
 
