@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadrante.llm import (
+    alignment,
     decontaminate,
     language,
     neardup,
+    personal,
     quality,
     repeats,
     secrets,
@@ -22,7 +24,7 @@ from cuadrante.llm import (
     toxicity,
     transducer,
 )
-from cuadrante.session import fresh_folder
+from cuadrante.session import fresh_folder, materialize
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +37,12 @@ def vocabulary(name: str) -> str:
         return file.read()
 
 
+def piece_model(name: str) -> bytes:
+    """The content of a sentence-piece model in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def fold(parts: int) -> Column:
     """The part, from 0, that a document's id falls in; fixes which rows are held out of training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
@@ -158,3 +166,31 @@ def repeated_strings_in_documents(spark: SparkSession, root: str) -> DataFrame:
         F.size("repeats.spans").cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def token_links_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual these links are."""
+    docs = documents(spark, root).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    found = alignment.align(docs, vocabulary("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+    groups = F.col("aligned.groups")
+    found = found.select(
+        *("row", "doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "aligned.n_links"),
+        F.when(groups == "", "").otherwise(sha256(groups)).alias("groups_sha256"),
+        "aligned.pairs",
+    )
+    found = materialize(found, "token-links")
+    return found.drop("pairs").join(alignment.common_links(found, "row", "pairs"), "row").drop("row")
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in each document: counts of the settled kinds, and all spans."""
+    found = personal.find(documents(spark, root))
+    settled = F.filter("spans", lambda s: s["settled"])
+    count = lambda kind: F.size(F.filter(settled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal.SETTLED),
+        sha256(joined(settled)).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
