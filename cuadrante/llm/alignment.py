@@ -30,8 +30,8 @@ from cuadrante.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<struct<a:int,b:int,links:int>>"
-#: Chunks whose alignment a task remembers.
-REMEMBERED = 400_000
+#: Chunks whose alignment a task remembers, and chunks given to the tokenizers at once.
+REMEMBERED, AT_ONCE = 300_000, 10_000
 #: Pairs whose counts are sent to every task; those of all others are joined by a shuffle.
 FREQUENT = 1 << 20
 
@@ -163,7 +163,8 @@ class Aligner:
         if new:
             # The many small results form no cycles, so looking for those would only take time.
             gc.disable()
-            self.learn(new)
+            for k in range(0, len(new), AT_ONCE):
+                self.learn(new[k : k + AT_ONCE])
             gc.enable()
         chunks = [[self.known[c] for c in row] for row in cut]
         held = np.array([len(row) for row in chunks])
