@@ -113,25 +113,15 @@ def file_name(path: str | Column) -> Column:
 
 
 def without_outline(c: Column) -> Column:
-    """A label without the outline mark before it, as in ``1.2 Total`` or ``A. Total``.
+    """A label without the outline mark before it, as in ``1.2 Total`` or ``B.1.a. Total``.
 
-    A mark is a first word of dot-separated parts that are each a number or a single letter; what
-    follows the last dot may only be a number.
+    A first word with a dot is such a mark, unless two letters stand side by side in it.
     """
-    mark = F.regexp_extract(c, r"^\S+(?=\s)", 0)
-    parts = F.split(mark, r"\.")
-    before, last = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), F.element_at(parts, -1)
-    plain = F.forall(before, lambda p: p.rlike(r"^\d+$") | p.rlike("^[A-Za-z]$")) & last.rlike(r"^\d*$")
-    return F.when((F.size(parts) > 1) & plain, strip(F.substr(c, F.length(mark) + 1))).otherwise(c)
+    marked = c.rlike(r"^[A-Za-z0-9]+\.[A-Za-z0-9.]*\s") & ~c.rlike(r"^\S*[A-Za-z]{2}")
+    return F.when(marked, strip(F.regexp_replace(c, r"^\S+\s", ""))).otherwise(c)
 
 
 def without_outline_sql(text: str) -> str:
     """DuckDB SQL for what ``without_outline`` gives for the SQL expression ``text``."""
-    mark = f"split_part(regexp_replace({text}, '\\s', ' '), ' ', 1)"
-    parts = f"string_split({mark}, '.')"
-    inner = f"len(list_filter({parts}[:-2], lambda p: not regexp_full_match(p, '[0-9]+|[A-Za-z]'))) = 0"
-    last = f"regexp_full_match({parts}[-1], '[0-9]*')"
-    return (
-        f"case when len({mark}) < len({text}) and len({parts}) > 1 and {inner} and {last} "
-        f"then trim(substr({text}, len({mark}) + 1)) else {text} end"
-    )
+    marked = f"regexp_matches({text}, '^[A-Za-z0-9]+\\.[A-Za-z0-9.]*\\s') and not regexp_matches({text}, '^\\S*[A-Za-z]{{2}}')"
+    return f"case when {marked} then trim(regexp_replace({text}, '^\\S+\\s', '')) else {text} end"

@@ -22,7 +22,7 @@ from cuadrante.functions.periods import first_day, month_dash_yy
 from cuadrante.functions.text import file_name, strip, title_if_upper
 from cuadrante.operators.precedence import keep_first_source
 from cuadrante.session import fresh_folder
-from cuadrante.sinks.append import append_new_rows
+from cuadrante.sinks.append import append_counted, append_new_rows
 from cuadrante.sources import grid, landed
 
 PRICES_PATH = "/inflacion/"
@@ -72,13 +72,15 @@ def _header_cells(g: DataFrame) -> DataFrame:
 
 
 def history_rows(g: DataFrame, year: Callable = whole_number, name: Callable = strip) -> DataFrame:
-    """Twelve rows per year row of each history sheet, month by position, NULL changes kept.
+    """Twelve rows per row of each history sheet, month by position, NULL changes kept.
+
+    Rows that start with no year, such as notes, have a NULL ``anio``, and a load rejects them.
 
     ``year`` reads the year cell's text and ``name`` a month's header text.
     """
     body = g.filter(F.col("row_idx") >= HISTORY_FIRST_ROW).select(
         *grid.SHEET, "load_order", year(grid.text(0)).alias("anio"), "cells"
-    ).filter(F.col("anio").isNotNull())
+    )
     joined = body.join(_header_cells(g), grid.SHEET, "left")
     months = joined.select(
         "load_order", "anio",
@@ -114,7 +116,7 @@ def cpi_history(spark: SparkSession, root: str) -> DataFrame:
     """Monthly consumer-price change with the annual average, loaded into a fresh table."""
     g = grid.sheets(spark, root, F.col("path").contains(PRICES_PATH), F.col("sheet") == HISTORY_SHEET)
     target = fresh_folder(spark, "inflacion_ecuador_variacion")
-    return append_new_rows(spark, history_rows(g), target, HISTORY_SCHEMA)
+    return append_counted(spark, history_rows(g), F.col("anio").isNotNull(), target, HISTORY_SCHEMA)
 
 
 def first_capital(c: Column) -> Column:
@@ -130,7 +132,7 @@ def load_annual_history(spark: SparkSession, root: str, target: str) -> DataFram
     g = grid.sheets(spark, root, files, F.col("sheet").contains(ANNUAL_SHEET), landed.REPORTS)
     first = g.groupBy("file_id").agg(F.min("sheet_idx").alias("sheet_idx"))
     rows = history_rows(g.join(first, grid.SHEET, "left_semi"), numbers.year, first_capital)
-    return append_new_rows(spark, rows, target, HISTORY_SCHEMA)
+    return append_counted(spark, rows, F.col("anio").isNotNull(), target, HISTORY_SCHEMA)
 
 
 def cpi_annual_history(spark: SparkSession, root: str) -> DataFrame:

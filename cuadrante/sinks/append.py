@@ -6,6 +6,8 @@ Three policies decide what counts as already loaded:
 * ``append_new_keys``    - a row whose key columns the target holds is skipped;
 * ``append_new_rows``    - a row equal in every column to one the target holds is skipped.
 
+The last two compare a load only with those files of the target that may hold its keys, by an index.
+
 Periods are written with dynamic partition overwrite of only the new partitions: Spark stages the
 files of a job and moves each partition folder into place at commit, so a month becomes visible
 only once all of its rows are written, and a failed run leaves no partial month behind.
@@ -14,11 +16,22 @@ only once all of its rows are written, and a failed run leaves no partial month
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from cuadrante.operators.precedence import new_against
+from cuadrante.session import materialize
+from cuadrante.sinks.keyindex import may_hold
+
+
+#: Hidden folder of a table that records its loads.
+LOADS = "_loads"
+LOADS_SCHEMA = StructType(
+    [StructField("loaded_at", TimestampType()), *(StructField(c, LongType()) for c in ("read", "rejected", "known", "inserted"))]
+)
 
 
 def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
@@ -67,6 +80,9 @@ def append_new_keys(
 ) -> DataFrame:
     """Append rows whose key the target does not hold; rows sharing a new key all go in."""
     existing = read_target(spark, target, schema)
+    if existing is not None:
+        df = materialize(df.select(*schema.fieldNames()), "load")
+        existing = may_hold(spark, existing, target, df, keys, partition_by)
     new = new_against(df, existing, keys)
     writer = new.select(*schema.fieldNames()).write.mode("append")
     if partition_by:
@@ -82,17 +98,51 @@ def append_new_rows(
     return append_new_keys(spark, df, target, schema.fieldNames(), schema, partition_by)
 
 
+def append_counted(
+    spark: SparkSession, df: DataFrame, complete: Column, target: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append the rows that are ``complete`` and new to the target, and record what became of all of ``df``.
+
+    Rows are counted while they are written, so nothing is parsed twice. ``load_counts`` reads the record.
+    """
+    read, written = Observation(), Observation()
+    complete = F.coalesce(complete, F.lit(False))
+    seen = df.observe(read, F.count(F.lit(1)).alias("read"), F.count_if(~complete).alias("rejected"))
+    rows = seen.where(complete).select(*schema.fieldNames())
+    existing = read_target(spark, target, schema)
+    if existing is not None:
+        rows = materialize(rows, "load")
+        existing = may_hold(spark, existing, target, rows, schema.fieldNames(), partition_by)
+    new = new_against(rows, existing, schema.fieldNames()).observe(written, F.count(F.lit(1)).alias("inserted"))
+    new.write.mode("append").partitionBy(*partition_by).parquet(target)
+    n_read, rejected, inserted = read.get["read"], read.get["rejected"], written.get["inserted"]
+    counts = (datetime.now(UTC), n_read, rejected, n_read - rejected - inserted, inserted)
+    spark.createDataFrame([counts], LOADS_SCHEMA).write.mode("append").parquet(f"{target}/{LOADS}")
+    return read_back(spark, target, schema)
+
+
+def load_counts(spark: SparkSession, target: str) -> DataFrame:
+    """One row per load of ``append_counted``: rows read, rejected, held before, and inserted."""
+    return read_back(spark, f"{target}/{LOADS}", LOADS_SCHEMA)
+
+
 def bring_up_to_date(
     spark: SparkSession, df: DataFrame, target: str, partition_by: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Make the target's partitions that ``df`` has rows for hold exactly the distinct rows of ``df``.
+    """Make the target's partitions that ``df`` has rows for hold exactly the rows of ``df``, repeats included.
 
-    Where the target has no row that ``df`` lacks, rows are only appended, and files stay in place.
+    Where the target has no row that ``df`` lacks, what is missing is only appended, and files stay in
+    place. A row that ``df`` holds more often than the target is appended as often as it is missing.
     """
-    rows = df.select(*schema.fieldNames()).distinct()
+    rows = df.select(*schema.fieldNames())
     existing = read_target(spark, target, schema)
-    if existing is None or existing.select(*schema.fieldNames()).subtract(rows).isEmpty():
-        return append_new_rows(spark, rows, target, schema, partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    mode = "append"
+    if existing is not None:
+        held = existing.select(*schema.fieldNames())
+        if held.exceptAll(rows).isEmpty():
+            rows = rows.exceptAll(held)
+        else:
+            mode = "overwrite"
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(target)
     return read_back(spark, target, schema)

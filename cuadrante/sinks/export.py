@@ -2,16 +2,19 @@
 
 Each table is written by the executors as a folder of CSV part files with a header line; nothing
 passes through the driver but the list of names and one count per table. A table that cannot be
-produced or written is reported as ``failed`` and the export goes on with the next one.
+produced or written is reported as ``failed``, its reason goes to the log, and the export goes on with the next one.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
+
 EXPORT_SCHEMA = StructType(
     [
         StructField("tabla", StringType()),
@@ -54,11 +57,14 @@ def export_tables(
             df = job()
             if cap:
                 df = df.limit(cap)
-            writer = df.write.mode("errorifexists").option("header", True).option("sep", delimiter)
+            # A quote inside a text is doubled, as spreadsheets and other readers expect.
+            form = {"header": True, "sep": delimiter, "quote": '"', "escape": '"'}
+            writer = df.write.mode("errorifexists").options(**form)
             writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
             # A text may hold line breaks, so rows are counted as a reader of quoted fields finds them.
-            reader = spark.read.schema(df.schema).option("header", True).option("sep", delimiter)
+            reader = spark.read.schema(df.schema).options(**form)
             results.append((name, reader.option("multiLine", True).csv(folder).count(), "ok"))
         except Exception:  # one failing table does not stop the rest
+            log.exception("table %s was not exported", name)
             results.append((name, None, "failed"))
     return spark.createDataFrame(results, EXPORT_SCHEMA)

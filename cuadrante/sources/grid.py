@@ -58,6 +58,11 @@ def label(i: int | Column, cells: str = "cells") -> Column:
     return F.when(t != "", t)
 
 
+def has_text(cells: str = "cells") -> Column:
+    """Whether any cell of a row holds more than blanks."""
+    return F.exists(F.col(cells), lambda c: c.isNotNull() & (strip(c["text"]) != ""))
+
+
 def numeric_value(c: Column) -> Column:
     """A cell's value when it is a number cell or text holding a plain number, else NULL."""
     return plain(c["text"])
