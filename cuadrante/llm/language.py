@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cuadrante.llm.batches import with_struct
 from cuadrante.llm.ngrams import Grams
-from cuadrante.session import ship_with_tasks
+from cuadrante.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -44,13 +44,26 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def sample_per_label(df: DataFrame, label: str, text: str, rows: int) -> DataFrame:
+def sample_of_labels(df: DataFrame, labels: DataFrame, label: str, text: str, id: str, rows: int) -> DataFrame:
+    """As ``sample_per_label``, for labels that lie in a table of their own and belong to ``df`` by ``id``.
+
+    The sample is chosen by ids and hashes of texts. Only the texts chosen are then looked up, so no
+    others are shuffled.
+    """
+    hashed = df.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
+    own = labels.select(F.col(id).alias("id"), F.col(label).alias("label"))
+    chosen = sample_per_label(materialize(hashed.join(own, "id"), "labelled"), "label", "text", rows, keep=("id",))
+    chosen = materialize(chosen.select("id", "label"), "chosen")
+    return df.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("text", "label")
+
+
+def sample_per_label(df: DataFrame, label: str, text: str, rows: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """About ``rows`` different texts of each label, chosen by a hash of the text.
 
-    Returns columns text and label. Copies of one text with one label count once.
+    Returns columns text and label, and those named in ``keep``. Copies of one text with one label count once.
     """
     df = df.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).alias("label")
+        F.col(text).alias("text"), F.col(label).alias("label"), *keep
     )
     different = df.select("label", F.xxhash64("text")).distinct().groupBy("label").count()
     shares = [(r["label"], min(1.0, rows / r["count"])) for r in different.collect()]

@@ -9,6 +9,10 @@ as many as any similar class must share one of, so values that very many texts h
 Long lists are not paired off: members are compared with a few pivots, and only what stays outside
 the list's main group is compared with all others. No link between groups is lost by that, since
 whatever lies in one group is connected already.
+
+Where a list is so long that even this grows too fast, its classes are listed anew by their rarest
+shingles, now out of their full sets. A variant with a fifth of its shingles to itself resembles
+nothing else, and is then in no list at all.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ KEPT, SHARED, LEAST = 40, 18, 0.48
 #: Listed values that similar texts must have in common, or all that short texts must.
 MATCHES = 4
 PIVOTS = 8
+#: Classes of a list beyond which they are listed by their full sets.
+LONG = 64
 #: The bitmap of ids that full sets are made of holds two to this power bytes.
 FILTER_BYTES = 20
 PERCENT = 80
@@ -136,6 +142,47 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return materialize(found.join(ids, "id", "left_semi"), "sets")
 
 
+def listed_in_full(sets: DataFrame) -> DataFrame:
+    """(value, class, size, rest): each class under the rarest shingles that any similar one must share.
+
+    A similar set holds at least the threshold's share of this one, so it holds one of the rarest
+    shingles left when that many, less one, are put aside. Those that no other set holds need no list.
+    rest counts the set's shingles from this one on, in order of rarity.
+    """
+    held = sets.select(F.col("id").alias("class"), F.size("set").alias("size"), F.explode("set").alias("value"))
+    often = held.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
+    rows = held.join(often, "value").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("v"))
+    first = F.greatest(F.size("v") - F.ceil(F.col("size") * PERCENT / 100) + 1, F.lit(0)).cast("int")
+    rows = rows.select("class", "size", F.size("v").alias("shared"), F.posexplode(F.slice("v", F.lit(1), first)).alias("at", "v"))
+    return rows.select("v.value", "class", "size", (F.col("shared") - F.col("at")).alias("rest"))
+
+
+def grouped(lists: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``lists`` with each class's group so far (root), and per list with several groups its largest and its length."""
+    now = lists.join(components(links).withColumnRenamed("node", "class"), "class", "left")
+    now = materialize(now.withColumn("root", F.coalesce("root", "class")), "grouped")
+    sizes = now.groupBy("value", "root").count()
+    main = sizes.groupBy("value").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("length")
+    )
+    return now, materialize(main.where("n > 1").drop("n"), "main-groups")
+
+
+def between_groups(now: DataFrame, main: DataFrame, keep: dict[str, str], rule: str = "true") -> DataFrame:
+    """Pairs (a, b), a below b, of classes that share a list but no group, one of them outside its main group.
+
+    ``keep`` renames columns of the class outside, so that ``rule`` can compare those of both.
+    """
+    outside = now.join(main, "value").where("root <> main").select(
+        "value", F.col("class").alias("a"), F.col("root").alias("other"), *(F.col(c).alias(name) for c, name in keep.items())
+    )
+    # Two classes outside the main group meet from both sides; one side is enough.
+    pairs = outside.join(now.withColumnRenamed("class", "b").join(main, "value"), "value")
+    pairs = pairs.where(f"root <> other AND (a < b OR root = main) AND {rule}")
+    # Which of two classes is outside differs from list to list, so each pair is put in one order to be counted.
+    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def group(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
     """One row per row of ``df``: id, n_shingles, component_id and kept.
 
@@ -161,19 +208,15 @@ def group(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5)
     best = materialize(pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")), "pairs")
     links = materialize(confirmed(best, sets), "similar")
     # In each list the largest group is connected; all others are compared with every other group.
-    now = lists.join(components(links).withColumnRenamed("node", "class"), "class", "left")
-    now = materialize(now.withColumn("root", F.coalesce("root", "class")), "grouped")
-    sizes = now.groupBy("value", "root").count()
-    main = sizes.groupBy("value").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
-    main = main.where("n > 1").drop("n")
-    outside = now.join(main, "value").where("root <> main").select(
-        "value", F.col("class").alias("a"), F.col("root").alias("other"), F.col("need").alias("least")
-    )
-    # Two classes outside the main group meet from both sides; one side is enough.
-    pairs = outside.join(now.withColumnRenamed("class", "b").join(main, "value"), "value")
-    pairs = pairs.where("root <> other AND (a < b OR root = main)")
-    # Which of two classes is outside differs from list to list, so each pair is put in one order to be counted.
-    pairs = met(pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}))
+    now, main = grouped(lists, links)
+    pairs = met(between_groups(now, main.where(F.col("length") <= LONG), {"need": "least"})).select("a", "b")
+    crowd = now.join(main.where(F.col("length") > LONG), "value").select(F.col("class").alias("id")).distinct()
+    full = shingle_sets(texts, crowd, words)
+    now, main = grouped(listed_in_full(full), links)
+    # From the rarest shingle that two sets share, enough must be left of both for the threshold.
+    enough = f"{100 + PERCENT} * least(rest, rest_a) >= {PERCENT} * (size + size_a)"
+    crowded = between_groups(now, main, {"size": "size_a", "rest": "rest_a"}, enough)
+    pairs = pairs.unionByName(crowded.select("a", "b")).distinct()
     pairs = materialize(likely(pairs, classes), "pairs")
     more = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id", "left_anti")
     if not more.isEmpty():

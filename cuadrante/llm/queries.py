@@ -93,7 +93,7 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold(4) == 2, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels=labels)
     return toxicity.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

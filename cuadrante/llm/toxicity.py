@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadrante.llm.batches import with_struct
-from cuadrante.llm.language import sample_per_label
+from cuadrante.llm.language import sample_of_labels, sample_per_label
 from cuadrante.llm.ngrams import Grams
 from cuadrante.session import materialize, ship_with_tasks
 
@@ -47,6 +47,23 @@ def present(grams: Grams, places: np.ndarray, width: int, texts: pa.Array) -> tu
     return keys // width, keys % width
 
 
+def fit(rows: np.ndarray, truth: np.ndarray, share: np.ndarray, epochs: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression, each row weighing its ``share``."""
+    rng = np.random.default_rng(7)
+    weights, bias = np.zeros(rows.shape[1]), 0.0
+    seen, seen_bias = np.full(rows.shape[1], 1e-8), 1e-8
+    for _ in range(epochs):
+        for some in np.array_split(rng.permutation(len(truth)), max(1, len(truth) // 32)):
+            if len(some):
+                error = (1 / (1 + np.exp(-(rows[some] @ weights + bias))) - truth[some]) * share[some]
+                slope = error @ rows[some] / len(some) + 1e-4 * weights
+                seen += slope * slope
+                seen_bias += error.mean() ** 2
+                weights -= 0.05 * slope / np.sqrt(seen)
+                bias -= 0.05 * error.mean() / np.sqrt(seen_bias)
+    return weights, bias
+
+
 def train(
     df: DataFrame,
     label: str = "toxic",
@@ -54,18 +71,32 @@ def train(
     rows_per_class: int = 2000,
     features: int = 4096,
     epochs: int = 12,
+    labels: DataFrame | None = None,
+    id: str = "doc_id",
 ) -> Model:
     """A model learnt from rows of ``df`` whose ``label`` is 1 (toxic) or 0; other rows are left out.
 
+    The label is a column of ``df``, or of ``labels``, which then names each row of ``df`` once at most
+    by ``id``. Rows without a text teach nothing.
+
     ``rows_per_class`` bounds the sample of whole texts that training gathers features of. The two
     classes weigh as often as they occur in ``df``. With one class only, every text scores that
     class's share; with none, one half.
     """
-    labelled = df.where(F.col(label).isin(0, 1))
+    wanted = F.col(label).isin(0, 1)
+    if labels is None:
+        labelled = df.where(wanted & F.col(text).isNotNull())
+    else:
+        labels = labels.where(wanted)
+        labelled = labels.join(df.where(F.col(text).isNotNull()).select(id), id, "left_semi")
     sizes = {int(r[label]): r["count"] for r in labelled.groupBy(label).count().collect()}
     if len(sizes) < 2:
         return Model(np.full(1 << BITS, -1, np.int32), np.zeros(1), {0: -9.0, 1: 9.0}.get(next(iter(sizes), -1), 0.0))
-    sample = materialize(sample_per_label(labelled, label, text, rows_per_class), "toxicity-sample")
+    if labels is None:
+        sample = sample_per_label(labelled, label, text, rows_per_class)
+    else:
+        sample = sample_of_labels(df, labels, label, text, id, rows_per_class)
+    sample = materialize(sample, "toxicity-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, held, rows = Grams(SIZES, BITS), np.zeros((2, 1 << BITS), np.int32), [0, 0]
@@ -109,17 +140,7 @@ def train(
         row[held_ids] = ratio[held_ids]
     share = np.array([sizes[0] / max(1, (truth == 0).sum()), sizes[1] / max(1, (truth == 1).sum())])[truth]
     share /= share.mean()
-    rng = np.random.default_rng(7)
-    weights, bias = np.zeros(len(chosen)), 0.0
-    seen, seen_bias = np.full(len(chosen), 1e-8), 1e-8
-    for _ in range(epochs):
-        for rows_ in np.array_split(rng.permutation(len(truth)), max(1, len(truth) // 32)):
-            error = (1 / (1 + np.exp(-(scaled[rows_] @ weights + bias))) - truth[rows_]) * share[rows_]
-            slope = error @ scaled[rows_] / len(rows_) + 1e-4 * weights
-            seen += slope * slope
-            seen_bias += error.mean() ** 2
-            weights -= 0.05 * slope / np.sqrt(seen)
-            bias -= 0.05 * error.mean() / np.sqrt(seen_bias)
+    weights, bias = fit(scaled, truth, share, epochs)
     return Model(places, weights * ratio, float(bias))
 
 
