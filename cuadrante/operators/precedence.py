@@ -25,19 +25,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def keep_first_source(
-    df: DataFrame, keys: Sequence[str], order: str = "load_order", small_keys: bool = False
-) -> DataFrame:
-    """Every row of the first source (lowest ``order``) that holds each key; later sources' rows go.
-
-    ``small_keys`` broadcasts the per-key table; pass it only when the number of keys has a proven
-    bound (periods, for example).
-    """
+def keep_first_source(df: DataFrame, keys: Sequence[str], order: str = "load_order") -> DataFrame:
+    """Every row of the first source (lowest ``order``) that holds each key; later sources' rows go."""
     # Few sources hold a key, so rows shrink to (key, source) by hashing before any source is compared.
     held = df.select(*keys, F.col(order).alias("__order")).distinct()
     first = held.groupBy(*keys).agg(F.min("__order").alias("__first"))
-    if small_keys:
-        first = F.broadcast(first)
     joined = null_safe_join(df, first, keys)
     return joined.filter(F.col(order) == F.col("__first")).drop("__first")
 
@@ -58,11 +50,8 @@ def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) ->
     return agg.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def new_against(df: DataFrame, loaded: DataFrame | None, keys: Sequence[str], small_keys: bool = False) -> DataFrame:
+def new_against(df: DataFrame, loaded: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key the target does not hold yet (NULL-safe); all rows when no target."""
     if loaded is None:
         return df
-    k = loaded.select(*keys).distinct()
-    if small_keys:
-        k = F.broadcast(k)
-    return null_safe_join(df, k, keys, "left_anti")
+    return null_safe_join(df, loaded.select(*keys).distinct(), keys, "left_anti")

@@ -57,7 +57,7 @@ def append_new_periods(
 ) -> DataFrame:
     """Append the rows of periods the target lacks; each period is published whole."""
     existing = read_target(spark, target, schema)
-    new = new_against(df, existing, periods, small_keys=True)
+    new = new_against(df, existing, periods)
     # Rows of a period meet before the write, so files follow its size; large periods are split again.
     (
         new.select(*schema.fieldNames())
