@@ -214,8 +214,9 @@ def find(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     A span has kind, start and end (code points, end exclusive), settled and score. Mail addresses, IP
     addresses, card numbers and international phone numbers are settled by their pattern and check,
     and always stay. Others are kept if the classifier gives them one half or more, unless they touch a
-    settled one or begin inside another that is kept. Spans are ordered by kind, as in ``KINDS``, then by start. NULL and empty texts have
-    none; repeated rows are treated alike; other columns of ``df`` are not read.
+    settled one or begin inside another that is kept. Spans are ordered by kind, as in ``KINDS``, then by
+    start. NULL and empty texts have none; repeated rows are treated alike; other columns of ``df`` are
+    not read.
     """
 
     def prepare():
