@@ -1,8 +1,10 @@
 """Text quality by weak supervision: rules vote, and their agreement says how far to trust each.
 
 Each rule votes good, bad or abstains on every text. Expectation-maximisation over the counts of vote
-patterns estimates how often each rule is right, without any labels. A text's posterior chance of
-being good then weighs its votes by those accuracies. All work on texts is built-in expressions.
+patterns estimates, without any labels, how often each rule is right on good texts and on poor ones.
+The two differ: most rules know one kind of poor text and pass all others, so their good votes say
+little and their bad votes much. A text's posterior chance of being good weighs its votes by these
+rates. All work on texts is built-in expressions.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ def rules() -> dict[str, Column]:
         "repeats": vote(F.col("n_repeat_words") == 0, share("n_repeat_words", "n_words") > 0.3),
         "capitals": vote(share("n_capitals", "word_chars") < 0.1, share("n_capitals", "word_chars") > 0.4),
         "sentences": vote(share("n_words", "n_stops") <= 40, share("n_words", "n_stops") > 120),
+        "letters": vote(share("n_letters", "word_chars") > 0.9, share("n_letters", "word_chars") < 0.75),
+        "marks": vote(share("n_marks", "n_words") < 0.05, share("n_marks", "n_words") > 0.3),
+        "wordless": vote(share("n_wordless", "n_words") < 0.05, share("n_wordless", "n_words") > 0.3),
     }
 
 
@@ -57,6 +62,10 @@ def measured(df: DataFrame, id: str, text: str) -> DataFrame:
         kept(r"[^#*$%&|<>]+").alias("n_symbols"),
         kept(r"\P{Lu}+").alias("n_capitals"),
         kept(r"[^.!?]+").alias("n_stops"),
+        kept(r"\P{L}+").alias("n_letters"),
+        # Marks in a row or on their own, as in "what!!" or "one | two".
+        (F.length("text") - kept(r"\p{Punct}{2,}|(?<!\S)\p{Punct}(?!\S)")).alias("n_marks"),
+        F.size(F.filter("words", lambda w: ~w.rlike(r"\p{L}"))).cast("long").alias("n_wordless"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
     )
@@ -77,33 +86,43 @@ def measured(df: DataFrame, id: str, text: str) -> DataFrame:
         "starts", lambda i, k: F.least(F.coalesce(F.get("starts", k + 1) - i, F.lit(WINDOW)), F.lit(WINDOW))
     )
     return df.select(
-        *("id", "n_words", "word_chars", "n_symbols", "n_capitals", "n_stops"),
+        *("id", "n_words", "word_chars", "n_symbols", "n_capitals", "n_stops", "n_letters", "n_marks", "n_wordless"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
 
 
-def accuracies(patterns: list[tuple[tuple[int, ...], int]], width: int, rounds: int = 50) -> tuple[float, list[float]]:
-    """The share of good texts and each rule's accuracy, from how often each vote pattern occurs.
+def weights(good: float, rates: list[tuple[float, float]]) -> tuple[float, list[dict[int, float]]]:
+    """The log odds of a good text before any vote, and what each rule's votes add to them."""
+    added = [{1: math.log(g / (1 - b)), -1: math.log((1 - g) / b), 0: 0.0} for g, b in rates]
+    return math.log(good / (1 - good)), added
 
-    A rule is held to be right more often than not, which tells the good class from the bad.
+
+def accuracies(patterns: list[tuple[tuple[int, ...], int]], width: int, rounds: int = 100) -> tuple[float, list[tuple[float, float]]]:
+    """The share of good texts, and how often each rule is right on good and on poor ones.
+
+    Both are estimated from how often each vote pattern occurs. A rule is held to be right on most good
+    texts, and to vote bad more often on poor texts than on good ones, which tells the classes apart.
     """
-    good, right = 0.8, [0.8] * width
+    good, rates = 0.8, [(0.95, 0.5)] * width
     total = sum(n for _, n in patterns)
     for _ in range(rounds if total else 0):
-        hits, votes, mass = [0.0] * width, [0.0] * width, 0.0
+        start, added = weights(good, rates)
+        # Per rule and class: votes that were right, and all votes; one of each kind is assumed at first.
+        right, votes, mass = [[1.0, 1.0] for _ in rates], [[2.0, 2.0] for _ in rates], 0.0
         for pattern, n in patterns:
-            odds = math.log(good / (1 - good)) + sum(v * math.log(a / (1 - a)) for v, a in zip(pattern, right, strict=True))
-            chance = 1 / (1 + math.exp(-odds))
+            chance = 1 / (1 + math.exp(-(start + sum(w[v] for w, v in zip(added, pattern, strict=True)))))
             mass += n * chance
             for k, v in enumerate(pattern):
                 if v:
-                    votes[k] += n
-                    hits[k] += n * (chance if v > 0 else 1 - chance)
+                    votes[k][0] += n * chance
+                    votes[k][1] += n * (1 - chance)
+                    right[k][v < 0] += n * (chance if v > 0 else 1 - chance)
         good = min(0.99, max(0.01, mass / total))
-        right = [min(0.99, max(0.55, h / v)) if v else 0.5 for h, v in zip(hits, votes, strict=True)]
-    return good, right
+        on_good = [min(0.999, max(0.55, r[0] / v[0])) for r, v in zip(right, votes, strict=True)]
+        rates = [(g, min(0.999, max(1.001 - g, r[1] / v[1]))) for g, r, v in zip(on_good, right, votes, strict=True)]
+    return good, rates
 
 
 def judge(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,10 +137,10 @@ def judge(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     found = materialize(measured(df, id, text).withColumns({f"vote_{k}": v for k, v in votes.items()}), "quality")
     names = [f"vote_{k}" for k in votes]
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in found.groupBy(*names).count().collect()]
-    good, right = accuracies(sorted(patterns), len(votes))
-    odds = F.lit(math.log(good / (1 - good)))
-    for name, accuracy in zip(names, right, strict=True):
-        odds = odds + F.col(name) * math.log(accuracy / (1 - accuracy))
+    start, added = weights(*accuracies(sorted(patterns), len(votes)))
+    odds = F.lit(start)
+    for name, weight in zip(names, added, strict=True):
+        odds = odds + F.when(F.col(name) > 0, weight[1]).when(F.col(name) < 0, weight[-1]).otherwise(0.0)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     found = found.withColumns({"base_failed": failed, "good": 1 / (1 + F.exp(-odds))})
     return found.withColumn("kept", ~F.col("base_failed") & (F.col("good") >= 0.5)).withColumnRenamed("id", id)

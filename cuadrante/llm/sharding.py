@@ -14,10 +14,12 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadrante.llm.batches import free_name
+
 CELL_BITS = 14
 
 
-def cell(*key: Column) -> Column:
+def cell(*key: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*key), 64 - CELL_BITS).cast("int")
 
 
@@ -68,11 +70,14 @@ def place(df: DataFrame, shards: int, id: str = "doc_id", nodes: int = 64, slack
     """
     spark = df.sparkSession
     df = df.drop("shard", "slot")
+    at, part = free_name(df, "at"), free_name(df, "part")
     whole = F.when(F.col(id).isNull(), F.xxhash64(*df.columns))
-    df = df.withColumns({"_cell": cell(F.col(id), whole), "_order": F.xxhash64(F.col(id), whole)})
-    ring = spark.range(shards * nodes).select((F.col("id") / nodes).cast("int").alias("shard"), cell(F.col("id")).alias("cell"))
+    key = F.struct(cell(F.col(id), whole).alias("cell"), F.xxhash64(F.col(id), whole).alias("order"))
+    df = df.withColumn(at, key)
+    # Nodes are hashed with a name before them, so that small ids don't fall on the nodes of the same number.
+    ring = spark.range(shards * nodes).select((F.col("id") / nodes).cast("int").alias("shard"), cell(F.lit("node"), "id").alias("cell"))
     ring = sorted((r["cell"], r["shard"]) for r in ring.collect())
-    counts = {r["_cell"]: r["count"] for r in df.groupBy("_cell").count().collect()}
+    counts = {r["cell"]: r["count"] for r in df.groupBy(F.col(f"{at}.cell").alias("cell")).count().collect()}
     total = sum(counts.values())
     if slack:
         room = [int(-(-total * (1 + slack) // shards))] * shards
@@ -81,10 +86,12 @@ def place(df: DataFrame, shards: int, id: str = "doc_id", nodes: int = 64, slack
     held = {s for _, s in ring}
     ring += [((1 << CELL_BITS) - 1, s) for s in range(shards) if s not in held]
     kind = "array<struct<cell:int,first:long,past:long,shard:int,slot:long>>"
-    parts = F.from_json(F.lit(json.dumps(walk(counts, ring, room))), kind)
     # One row per cell and shard it feeds: bounded by the numbers of cells and virtual nodes.
-    parts = spark.range(1).select(F.inline(parts)).withColumnsRenamed({"cell": "_cell", "slot": "_slot"})
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("_order", id)) - 1)
-    joined = ranked.join(F.broadcast(parts), "_cell").where((F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("past")))
-    slot = F.col("_slot") + F.col("_rank") - F.col("first")
-    return joined.withColumn("slot", slot).drop("_cell", "_order", "_rank", "_slot", "first", "past")
+    parts = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(walk(counts, ring, room))), kind)).alias(part))
+    rank = F.row_number().over(Window.partitionBy(f"{at}.cell").orderBy(f"{at}.order", id)) - 1
+    ranked = df.withColumn(at, F.struct(f"{at}.cell", rank.alias("rank")))
+    mine = F.col(f"{at}.cell") == F.col(f"{part}.cell")
+    mine &= (F.col(f"{at}.rank") >= F.col(f"{part}.first")) & (F.col(f"{at}.rank") < F.col(f"{part}.past"))
+    slot = F.col(f"{part}.slot") + F.col(f"{at}.rank") - F.col(f"{part}.first")
+    placed = ranked.join(F.broadcast(parts), mine)
+    return placed.withColumns({"shard": F.col(f"{part}.shard"), "slot": slot}).drop(at, part)
