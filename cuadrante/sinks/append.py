@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from cuadrante.operators.precedence import new_against
 from cuadrante.session import materialize
+from cuadrante.sinks.footers import loaded_periods
 from cuadrante.sinks.keyindex import may_hold
 
 
@@ -57,7 +58,7 @@ def append_new_periods(
 ) -> DataFrame:
     """Append the rows of periods the target lacks; each period is published whole."""
     existing = read_target(spark, target, schema)
-    new = new_against(df, existing, periods)
+    new = new_against(df, existing and loaded_periods(spark, target, existing.schema, periods), periods)
     # Rows of a period meet before the write, so files follow its size; large periods are split again.
     (
         new.select(*schema.fieldNames())

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cuadrante.operators.lowest import lowest_rows
+
 log = logging.getLogger(__name__)
 
 EXPORT_SCHEMA = StructType(
@@ -43,8 +45,7 @@ def export_tables(
 ) -> DataFrame:
     """Write each chosen table to ``out_root/<name>``; one row per table with its row count and status.
 
-    ``cap`` of 0 or None exports every row; otherwise at most ``cap`` rows, taken in the table's
-    own order. The count is taken from the written folder, so it is what a reader will find.
+    ``cap`` of 0 or None exports every row; otherwise at most ``cap`` rows, the same ones each time. The count is taken from the written folder, so it is what a reader will find.
     """
     results = []
     for name in choose_tables(tables, names, prefixes):
@@ -56,7 +57,7 @@ def export_tables(
         try:
             df = job()
             if cap:
-                df = df.limit(cap)
+                df = lowest_rows(df, cap)
             # A quote inside a text is doubled, as spreadsheets and other readers expect.
             form = {"header": True, "sep": delimiter, "quote": '"', "escape": '"'}
             writer = df.write.mode("errorifexists").options(**form)
