@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from cuadrante.functions.text import strip
 from cuadrante.plans import tax
-from cuadrante.session import fresh_folder
-from cuadrante.sources.lines import sniff_dialects
+from cuadrante.session import fresh_folder, materialize
+from cuadrante.sources import landed
+from cuadrante.sources.lines import sniff_dialects, split_fields
 
 from . import brute_tax
 
@@ -164,3 +166,28 @@ def test_dialects_of_files_whose_line_numbers_have_gaps(spark):
         1: (9000, "UTF-8"), 2: (0, "ISO-8859-1"), 3: (0, "UTF-8"), 4: (0, "UTF-8"),
     }
     assert {r.file_id: r.header_fields for r in rows if r.file_id < 3} == {1: 3, 2: 3}
+
+
+@pytest.mark.parametrize("module, load", [(tax, tax.tax_rows)])
+def test_lines_are_parsed_once(spark, tiny, monkeypatch, module, load):
+    """No filter may hold the parse itself, or each line is parsed again for every use in the filter."""
+    plans = []
+
+    def recorded(df, name="stage"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(module, "materialize", recorded)
+    rows = load(*landed.text_files(spark, tiny))
+    plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+    filters = [line for plan in plans for line in plan.splitlines() if "Filter " in line]
+    assert len(plans) > 2 and filters
+    assert not [line for line in filters if "regexp_extract" in line or "split(" in line]
+
+
+def test_edges_and_quotes_of_fields(spark):
+    space = F.concat(F.lit("　 \t"), F.lit('a "b"'), F.lit("\n \x85 "))
+    lines = spark.createDataFrame([('a;"b;""c""";',), ("a;;b;",), ("",), (';"',)], "text string")
+    assert spark.range(1).select(strip(space)).first()[0] == 'a "b"'
+    fields = [r[0] for r in lines.select(split_fields(F.col("text"), F.lit(";"))).collect()]
+    assert fields == [["a", 'b;"c"', ""], ["a", "", "b", ""], [""], ["", '"']]
