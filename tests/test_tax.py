@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cuadrante.functions.text import strip
-from cuadrante.plans import tax
+from cuadrante.plans import coop, tax
 from cuadrante.session import fresh_folder, materialize
 from cuadrante.sources import landed
 from cuadrante.sources.lines import sniff_dialects, split_fields
@@ -168,7 +168,9 @@ def test_dialects_of_files_whose_line_numbers_have_gaps(spark):
     assert {r.file_id: r.header_fields for r in rows if r.file_id < 3} == {1: 3, 2: 3}
 
 
-@pytest.mark.parametrize("module, load", [(tax, tax.tax_rows)])
+@pytest.mark.parametrize(
+    "module, load", [(tax, lambda files, lines: tax.tax_rows(files, lines)), (coop, lambda files, lines: coop.loans_detail(files, lines))]
+)
 def test_lines_are_parsed_once(spark, tiny, monkeypatch, module, load):
     """No filter may hold the parse itself, or each line is parsed again for every use in the filter."""
     plans = []
