@@ -172,7 +172,7 @@ def test_dialects_of_files_whose_line_numbers_have_gaps(spark):
     "module, load", [(tax, lambda files, lines: tax.tax_rows(files, lines)), (coop, lambda files, lines: coop.loans_detail(files, lines))]
 )
 def test_lines_are_parsed_once(spark, tiny, monkeypatch, module, load):
-    """No filter may hold the parse itself, or each line is parsed again for every use in the filter."""
+    """No filter or join condition may hold the parse itself, or lines are parsed again for every use in it."""
     plans = []
 
     def recorded(df, name="stage"):
@@ -182,9 +182,9 @@ def test_lines_are_parsed_once(spark, tiny, monkeypatch, module, load):
     monkeypatch.setattr(module, "materialize", recorded)
     rows = load(*landed.text_files(spark, tiny))
     plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
-    filters = [line for plan in plans for line in plan.splitlines() if "Filter " in line]
-    assert len(plans) > 2 and filters
-    assert not [line for line in filters if "regexp_extract" in line or "split(" in line]
+    conditions = [line for plan in plans for line in plan.splitlines() if "Filter " in line or "Join " in line]
+    assert len(plans) > 2 and conditions
+    assert not [line for line in conditions if "regexp_extract" in line or "split(" in line]
 
 
 def test_edges_and_quotes_of_fields(spark):
