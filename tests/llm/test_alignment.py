@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -74,3 +75,21 @@ def test_links_match_a_listing_of_all_pairs(spark, monkeypatch):
 def test_no_documents_give_no_links(spark):
     found = aligned(spark, TEXTS[:1]).where("id < 0").select("id", "aligned.pairs")
     assert alignment.common_links(found, "id", "pairs").collect() == []
+
+
+def test_texts_are_aligned_a_little_at_a_time(spark, monkeypatch):
+    """Each text is far below the bound, all of them together far above it."""
+
+    class Counting:
+        def __init__(self, *vocabularies):
+            pass
+
+        def align(self, texts):
+            n, size = len(texts), sum(map(len, texts.to_pylist()))
+            none = pa.array([[]] * n, pa.list_(pa.struct([(k, pa.int32()) for k in ("a", "b", "links")])))
+            return [*(pa.array([size] * n, pa.int64()) for _ in range(4)), pa.array([""] * n), none]
+
+    monkeypatch.setattr(alignment, "Aligner", Counting)
+    df = spark.createDataFrame([("made up " * 1000,)] * 400, "text string").coalesce(1)
+    sizes = {r["n_a"] for r in alignment.align(df, "", b"").select("aligned.n_a").collect()}
+    assert max(sizes) <= 1 << 19
